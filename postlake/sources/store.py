@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from postlake import schemas as S
 from postlake.functions import json as J
 from postlake.functions.convert import to_id, ts_literal
+from postlake.runtime import spread
 from postlake.sources.tables import read_table, table_path
 
 STORE_STAGING = T.StructType(S.STAGING.fields + [T.StructField("post_id", S.ID, True)])
@@ -124,12 +125,27 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     ])
 
 
+def layout_staging(staging: DataFrame, path: str, num_partitions: int | None = None) -> None:
+    """Write staging to ``path`` partitioned by ingest date, rows ordered by
+    post key within each file, so pending scans prune whole days and id
+    lookups skip row groups by their min/max statistics.
+
+    Rows are range-partitioned on (ingest_date, post_id) rather than hashed
+    by day, so one busy day is split over many tasks."""
+    spark = staging.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (staging.withColumn("ingest_date", F.to_date("ingested_at"))
+     .repartitionByRange(n, "ingest_date", "post_id")
+     .sortWithinPartitions("ingest_date", "post_id")
+     .write.partitionBy("ingest_date").mode("errorifexists").parquet(path))
+
+
 def seed_store(spark: SparkSession, tables_dir: str, root: str) -> Store:
     """Create a store at ``root`` holding copies of the staging and target
     tables found in ``tables_dir`` (ids widened to ``decimal(20,0)``), and
     empty bookkeeping tables."""
     store = Store(spark, root)
-    staging = read_table(spark, tables_dir, "staging")
+    staging = spread(read_table(spark, tables_dir, "staging"))
     store.append_staging(staging)
     for name in S.TARGETS:
         store.append(name, read_table(spark, tables_dir, name))
