@@ -85,12 +85,16 @@ def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str
     # The batch is fixed once: later steps read this snapshot, not staging.
     flat = materialize(N.flatten_wide(batches.select("staging_id", "payload", "_batch", "_now"),
                                       keep=["_batch", "_now"]))
-    if on_error == "fail" and flat.where(~F.col("valid")).limit(1).count() > 0:
+    if flat.isEmpty():
+        return result
+    if on_error == "fail" and not flat.where(~F.col("valid")).isEmpty():
         raise ValueError("invalid staging rows in batch")
     valid = flat.where(F.col("valid"))
     survivors = materialize(N.dedupe_posts(valid, within=["_batch"]))
-    bounds = I.key_range(survivors, "post_id")
-    ubounds = I.key_range(survivors, "user_id")
+    b = survivors.agg(F.min("post_id"), F.max("post_id"), F.min("user_id"),
+                      F.max("user_id")).first()
+    bounds = None if b[0] is None else (b[0], b[1])
+    ubounds = None if b[2] is None else (b[2], b[3])
 
     # Users: per author the earliest batch, then that batch's lowest staging id.
     authors = N.dedupe_users(survivors.select("_batch", "_now", "staging_id", "user_id",

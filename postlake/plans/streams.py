@@ -12,7 +12,7 @@ from postlake.sources.tables import read_table
 from postlake.streaming import streams as S
 
 # Files per micro-batch when draining a folder.
-FILES_PER_TRIGGER = 2
+FILES_PER_TRIGGER = 4
 
 
 def stream_load_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:

@@ -53,11 +53,14 @@ class Store:
         except AnalysisException:
             return False
 
-    def create_tables(self) -> None:
+    def create_tables(self, names: list[str] | None = None, fresh: bool = False) -> None:
         """Create every missing table empty, with its declared schema.
-        Existing tables are left as they are."""
+        Existing tables are left as they are.  ``fresh`` skips the existence
+        check for ``names`` known not to exist yet (a new store)."""
         for name, schema in STORE_SCHEMAS.items():
-            if not self.exists(name):
+            if names is not None and name not in names:
+                continue
+            if fresh or not self.exists(name):
                 (self.spark.createDataFrame([], schema)
                  .write.mode("errorifexists").parquet(self.path(name)))
 
@@ -149,12 +152,12 @@ def seed_store(spark: SparkSession, tables_dir: str, root: str) -> Store:
     store.append_staging(staging)
     for name in S.TARGETS:
         store.append(name, read_table(spark, tables_dir, name))
-    store.create_tables()
+    store.create_tables(["rejects", "processed"], fresh=True)
     return store
 
 
 def empty_store(spark: SparkSession, root: str) -> Store:
     """A store with every table created empty."""
     store = Store(spark, root)
-    store.create_tables()
+    store.create_tables(fresh=True)
     return store
