@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postlake.functions import json as J
 from postlake.runtime import spread
 from postlake.functions.convert import (
+    ID_PATTERN,
     fold_tag,
     parse_created_at,
     to_count,
@@ -232,28 +233,29 @@ def explode_mentions(survivors: DataFrame) -> DataFrame:
 
 def distinct_entities(survivors: DataFrame) -> DataFrame:
     """Entities repeated within a post removed, per kind: hashtags and
-    symbols by folded text, URLs exactly, mentions by target id."""
-    parts = [
-        explode_hashtags(survivors).select(F.lit("hashtag").alias("kind"), "post_id",
-                                           fold_tag(F.col("tag")).alias("value")),
-        explode_symbols(survivors).select(F.lit("symbol").alias("kind"), "post_id",
-                                          fold_tag(F.col("tag")).alias("value")),
-        explode_urls(survivors).select(F.lit("url").alias("kind"), "post_id",
-                                       F.col("url").alias("value")),
-        explode_mentions(survivors).select(F.lit("mention").alias("kind"), "post_id",
-                                           F.col("target_user_id").cast("string").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def tagged_elements(survivors: DataFrame) -> DataFrame:
-    """Hashtags (kind 0) and symbols (kind 1) of each post with their fold."""
-    tags = explode_hashtags(survivors).withColumn("kind", F.lit(0))
-    syms = explode_symbols(survivors).withColumn("kind", F.lit(1))
-    return tags.unionByName(syms).withColumn("tag_key", fold_tag(F.col("tag")))
+    symbols by folded text, URLs exactly, mentions by target id.  All four
+    kinds come out of one generator pass over the posts."""
+    def kinded(col, kind, value):
+        return F.transform(col, lambda e: F.struct(F.lit(kind).alias("kind"), value(e).alias("value")))
+    ents = F.concat(
+        kinded("hashtags", "hashtag", fold_tag),
+        kinded("symbols", "symbol", fold_tag),
+        kinded(F.filter("urls", lambda u: u["url"].isNotNull()), "url", lambda u: u["url"]),
+        kinded(F.filter("mentions", lambda m: m.rlike(ID_PATTERN)), "mention",
+               lambda m: to_id(m).cast("string")),
+    )
+    return survivors.select("post_id", F.inline(ents)).select("kind", "post_id", "value").distinct()
+
+
+def tagged_elements(survivors: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Hashtags (kind 0) and symbols (kind 1) of each post with their fold,
+    in one generator pass."""
+    carry = carry or []
+    both = F.concat(
+        F.transform("hashtags", lambda t: F.struct(F.lit(0).alias("kind"), t.alias("tag"))),
+        F.transform("symbols", lambda t: F.struct(F.lit(1).alias("kind"), t.alias("tag"))))
+    return (survivors.select(*carry, "post_id", F.inline(both))
+            .withColumn("tag_key", fold_tag(F.col("tag"))))
 
 
 def union_tags(survivors: DataFrame) -> DataFrame:

@@ -40,14 +40,15 @@ def archive(staging: DataFrame) -> DataFrame:
                                       "hashtags", "symbols"))
 
 
-def prefixed_tags(posts: DataFrame) -> DataFrame:
-    """(post_id, prefix, tag_key) per hashtag (``#``) and symbol (``$``)."""
-    tags = posts.select("post_id", F.lit("#").alias("prefix"),
-                        F.explode("hashtags").alias("tag"))
-    syms = posts.select("post_id", F.lit("$").alias("prefix"),
-                        F.explode("symbols").alias("tag"))
-    return (tags.unionByName(syms)
-            .select("post_id", "prefix", fold_tag(F.col("tag")).alias("tag_key")))
+def prefixed_tags(posts: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """(post_id, prefix, tag_key) per hashtag (``#``) and symbol (``$``),
+    with the ``carry`` columns of the post."""
+    carry = carry or []
+    both = F.concat(
+        F.transform("hashtags", lambda t: F.struct(F.lit("#").alias("prefix"), t.alias("tag"))),
+        F.transform("symbols", lambda t: F.struct(F.lit("$").alias("prefix"), t.alias("tag"))))
+    return (posts.select("post_id", *carry, F.inline(both))
+            .select("post_id", *carry, "prefix", fold_tag(F.col("tag")).alias("tag_key")))
 
 
 def search_posts(posts: DataFrame, term: str, lo=None, hi=None) -> DataFrame:
@@ -76,12 +77,15 @@ def match_watchlist(posts: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per (term, post) matched: term, post_id, user_id, created_at.
 
     The term table is broadcast (size checked) so the archive is never
-    shuffled by term, which would put a dominant symbol on one task."""
+    shuffled by term, which would put a dominant symbol on one task.  The
+    author and time ride along with each tag, so no join back to the posts
+    is needed; the final distinct hashes on (term, post_id)."""
     t = broadcast_if_small(terms.select("term", "prefix",
                                         fold_tag(F.col("symbol")).alias("tag_key")))
-    hits = prefixed_tags(posts).join(t, ["prefix", "tag_key"]).select("term", "post_id").distinct()
-    return (hits.join(posts.select("post_id", "user_id", "created_at"), "post_id")
-            .select("term", "post_id", "user_id", "created_at"))
+    tags = prefixed_tags(posts, ["user_id", "created_at"])
+    return (tags.join(t, ["prefix", "tag_key"])
+            .select("term", "post_id", "user_id", "created_at")
+            .dropDuplicates(["term", "post_id"]))
 
 
 def newest_ids(heads: DataFrame) -> DataFrame:

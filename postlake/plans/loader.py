@@ -114,11 +114,7 @@ def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str
 
     # Tags: hashtags before symbols within a batch, binary minimum spelling,
     # added by the earliest batch carrying the folded tag.
-    tagged = (survivors.select("_batch", "post_id", F.explode("hashtags").alias("tag"),
-                               F.lit(0).alias("kind"))
-              .unionByName(survivors.select("_batch", "post_id", F.explode("symbols").alias("tag"),
-                                            F.lit(1).alias("kind")))
-              .withColumn("tag_key", fold_tag(F.col("tag"))))
+    tagged = N.tagged_elements(survivors, carry=["_batch"])
     tags = (tagged.groupBy("post_id", "tag_key")
             .agg(F.min(F.struct("_batch", "kind", "tag")).alias("_t"))
             .select("post_id", "tag_key", F.col("_t._batch").alias("_batch"),
