@@ -79,3 +79,29 @@ def test_stream_matches_emits_each_pair_once(spark, scratch):
     expected |= {("#VANT", 1 + i % 3) for i in range(1, 10) if i % 2}
     expected |= {("$VANT", 1), ("#VANT", 9)}
     assert got == sorted(expected)
+
+
+def test_streamed_pages_land_like_the_batch_collection(spark, data_dir):
+    from postlake.plans import loads, streams
+
+    sf = os.path.join(data_dir, "sf0.01")
+    cols = ["run_id", "shard", "page_no", "position", "post_id_text"]
+    batch = sorted(tuple(r) for r in loads.collect_pages_to_staging(spark, sf).select(*cols)
+                   .collect())
+    stream = sorted(tuple(r) for r in streams.stream_pages_to_staging(spark, sf).collect())
+    assert stream == batch
+
+
+def test_stream_load_keys_are_stored_plus_valid_pending(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from postlake.plans import streams
+    from postlake.plans.common import flat_pending
+    from postlake.sources.tables import read_table
+
+    sf = os.path.join(data_dir, "sf0.001")
+    got = {int(r[0]) for r in streams.stream_load_staging(spark, sf).collect()}
+    stored = {int(r[0]) for r in read_table(spark, sf, "posts").select("post_id").collect()}
+    pending = {int(r[0]) for r in flat_pending(spark, sf).where(F.col("valid"))
+               .select("post_id").collect()}
+    assert got == stored | pending
