@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlake.plans.common import RUN_TIME, working_store
 from postlake.runtime import new_work_dir
+from postlake.sources.store import post_key
 from postlake.sources.tables import read_table
 from postlake.streaming import streams as S
 
@@ -19,11 +20,23 @@ def stream_load_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> D
     """Load staging as a stream, micro-batch by micro-batch; the keys of the
     posts table afterwards."""
     store = working_store(spark, tables_dir, "stream-load")
-    S.stream_load(store, store.path("staging"), new_work_dir(spark, "stream-load-ckpt"), now,
+    arrivals = land_as_files(spark, tables_dir, store)
+    S.stream_load(store, arrivals, new_work_dir(spark, "stream-load-ckpt"), now,
                   max_files=FILES_PER_TRIGGER)
     return store.read("posts").select("post_id")
 
 
+def land_as_files(spark: SparkSession, tables_dir: str, store) -> str:
+    """The staging table of ``tables_dir`` written as a folder of files in
+    ingest order, the way a landing zone receives them, for a stream to
+    drain."""
+    path = store.path("staging_arrivals")
+    rows = read_table(spark, tables_dir, "staging")
+    (rows.withColumn("post_id", post_key())
+     .repartitionByRange(8, "staging_id").write.parquet(path))
+    return path
+
+
 def stream_pages_to_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
     """Land result pages as they arrive in a folder; the landed records."""
     store = working_store(spark, tables_dir, "stream-pages")
@@ -41,7 +54,8 @@ def stream_watchlist_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watchlist (term, post) pairs emitted once each as staging arrives."""
     store = working_store(spark, tables_dir, "stream-match")
     out = store.path("watch_matches")
-    S.stream_matches(store, store.path("staging"), read_table(spark, tables_dir, "watch_terms"),
+    arrivals = land_as_files(spark, tables_dir, store)
+    S.stream_matches(store, arrivals, read_table(spark, tables_dir, "watch_terms"),
                      out, new_work_dir(spark, "stream-match-ckpt"),
                      max_files=FILES_PER_TRIGGER)
     return spark.read.parquet(out).select("term", "post_id")

@@ -23,13 +23,15 @@ from pyspark.sql import types as T
 from postlake import schemas as S
 from postlake.functions import json as J
 from postlake.functions.convert import to_id, ts_literal
-from postlake.runtime import spread
 from postlake.sources.tables import read_table, table_path
 
 STORE_STAGING = T.StructType(S.STAGING.fields + [T.StructField("post_id", S.ID, True)])
 
 STORE_SCHEMAS = dict(S.TABLES, staging=STORE_STAGING)
 
+# Tables a layered store reads from its base folder.
+BASE_TABLES = ["staging"] + S.TARGETS
+
 
 def post_key(payload_col: str = "payload"):
     """The stored post key of a staging row (see ``with_post_key``)."""
@@ -37,11 +39,17 @@ def post_key(payload_col: str = "payload"):
 
 
 class Store:
-    """A folder of Parquet tables named ``<root>/<table>.parquet``."""
+    """A folder of Parquet tables named ``<root>/<table>.parquet``.
+
+    With ``base_dir`` the store is layered over a read-only folder of the
+    same tables: reads see the base rows plus the store's own, and every
+    write goes to the store's own files.  A job can then load against a
+    snapshot of any size without copying it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_dir = base_dir
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
@@ -65,9 +73,15 @@ class Store:
                  .write.mode("errorifexists").parquet(self.path(name)))
 
     def read(self, name: str) -> DataFrame:
-        """A table with its declared schema."""
+        """A table with its declared schema (base rows first when layered)."""
         schema = STORE_SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        own = self.spark.read.schema(schema).parquet(self.path(name))
+        if self.base_dir is None or name not in BASE_TABLES:
+            return own
+        base = read_table(self.spark, self.base_dir, name)
+        if name == "staging":
+            base = base.withColumn("post_id", post_key())
+        return conform(base, schema).unionByName(own)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Insert-select: columns are matched by name onto the table's full
@@ -144,15 +158,11 @@ def layout_staging(staging: DataFrame, path: str, num_partitions: int | None = N
 
 
 def seed_store(spark: SparkSession, tables_dir: str, root: str) -> Store:
-    """Create a store at ``root`` holding copies of the staging and target
-    tables found in ``tables_dir`` (ids widened to ``decimal(20,0)``), and
-    empty bookkeeping tables."""
-    store = Store(spark, root)
-    staging = spread(read_table(spark, tables_dir, "staging"))
-    store.append_staging(staging)
-    for name in S.TARGETS:
-        store.append(name, read_table(spark, tables_dir, name))
-    store.create_tables(["rejects", "processed"], fresh=True)
+    """A new store at ``root`` layered over the staging and target tables of
+    ``tables_dir`` (read in place, ids widened to ``decimal(20,0)``), with
+    every own table created empty.  ``tables_dir`` is never written."""
+    store = Store(spark, root, base_dir=tables_dir)
+    store.create_tables(fresh=True)
     return store
 
 
