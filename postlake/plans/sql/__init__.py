@@ -9,7 +9,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     """Job name -> SQL text, for every ``.sql`` file in this package."""
     out = {}
     for f in resources.files(__name__).iterdir():

@@ -17,13 +17,13 @@ WITH heads AS (
          CASE WHEN regexp_full_match(records[len(records)].id_str, '[0-9]{1,20}')
               THEN CAST(records[len(records)].id_str AS HUGEINT) END AS last_id
   FROM (SELECT DISTINCT * FROM result_pages) AS p
-), judged AS (
+), checked AS (
   SELECT p.*, coalesce(p.n_records > 0 AND p.last_id > s.lo AND p.last_id <= s.max_id, false) AS ok
   FROM pages p JOIN shards s ON p.term = s.term AND p.shard = s.shard
 ), running AS (
   SELECT *, bool_and(ok) OVER (PARTITION BY run_id, shard ORDER BY page_no
                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS keep
-  FROM judged
+  FROM checked
 )
 SELECT run_id, term, shard, page_no, n_records, CAST(last_id AS DECIMAL(20,0)) AS last_id
 FROM running WHERE keep

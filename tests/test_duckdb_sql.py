@@ -1,4 +1,4 @@
-"""Each job that has reference SQL is compared with DuckDB over the same
+"""Each job that has DuckDB SQL is compared with DuckDB over the same
 tables, as an order-insensitive multiset of rows."""
 
 import datetime as dt
@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from postlake.plans import batch, checks, collection, loads
-from postlake.plans.sql import reference_sql
+from postlake.plans.sql import duckdb_sql
 
 JOBS = {
     "pending_rows": batch.pending_rows,
@@ -45,9 +45,9 @@ def duck(data_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, data_dir, duck, name):
-    sql = reference_sql()[name]
+@pytest.mark.parametrize("name", sorted(duckdb_sql()))
+def test_job_matches_duckdb_sql(spark, data_dir, duck, name):
+    sql = duckdb_sql()[name]
     cur = duck.execute(sql)
     cols = [d[0] for d in cur.description]
     want = sorted(tuple(norm(v) for v in r) for r in cur.fetchall())
