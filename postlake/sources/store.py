@@ -110,9 +110,16 @@ class Store:
 
     def pending(self) -> DataFrame:
         """Staging rows that are not processed: no processed time on arrival
-        (pushed down to the scan) and no stamp since."""
+        (pushed down to the scan) and no stamp since.
+
+        The stamp log grows with staging, so it is first narrowed to the
+        staging-id range of the unstamped rows (ids rise with arrival, so
+        this is a recent slice and row groups outside it are skipped)."""
         st = self.read("staging").where(F.col("processed_at").isNull())
+        lo, hi = st.agg(F.min("staging_id"), F.max("staging_id")).first()
         done = self.read("processed").select("staging_id")
+        if lo is not None:
+            done = done.where(F.col("staging_id").between(lo, hi))
         return st.join(done, "staging_id", "left_anti")
 
     def stamp(self, rows: DataFrame, now) -> None:
