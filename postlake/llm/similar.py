@@ -111,8 +111,9 @@ def name_of(members: np.ndarray) -> int:
 
 
 def linked(sets: list[np.ndarray], asking: list[int], star: bool) -> list[tuple[int, int]]:
-    """Links between sets, by position: each asking set against all. With
-    ``star``, those already linked to the first set need not ask."""
+    """Links between sets, by position, that join all that are alike: each
+    asking set is compared with all, and linked to one set of each group that it
+    newly meets. With ``star``, those already linked to the first set need not ask."""
     sizes = np.array([len(s) for s in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     starts = np.cumsum(sizes) - sizes
@@ -127,7 +128,7 @@ def linked(sets: list[np.ndarray], asking: list[int], star: bool) -> list[tuple[
         both = np.add.reduceat(there[codes], starts)
         there[own] = 0
         hits = np.flatnonzero(100 * both >= ALIKE * (sizes + sizes[x] - both))
-        found += [(x, int(y)) for y in hits if y != x]
+        found += [(x, int(hits[i])) for i in np.unique(root[hits], return_index=True)[1] if root[hits[i]] != root[x]]
         root[np.isin(root, root[hits])] = root[hits].min()
     return found
 
