@@ -57,15 +57,26 @@ def _blend(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def runs(raw: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of starts whose strings of ``length`` bytes share their least
-    substring hash: first start, end (exclusive) and hash of each."""
+    substring hash: first start, end (exclusive) and hash of each.
+
+    Where a text repeats itself, one hash stays the least for long. Such a run
+    is cut where that substring occurs again, which gives equal pieces."""
     gram = min(GRAM, length)
+    width = length - gram + 1
     found = []
     for at in range(0, len(raw) - length + 1, BLOCK):
         part = raw[at:at + BLOCK + length - 1].astype(np.uint64) * _ODD
         grams = _slide(part ^ part >> np.uint64(31), gram, _blend) * _ODD
-        least = _slide(grams, length - gram + 1, np.minimum)
+        least = _slide(grams, width, np.minimum)
         first = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
-        found.append((first + at, np.append(first[1:], len(least)) + at, least[first]))
+        last = np.append(first[1:], len(least))
+        cuts = [first]
+        for a, b in zip(first[last - first > width].tolist(), last[last - first > width].tolist()):
+            again = np.flatnonzero(grams[a:b - 1] == least[a]) + a + 1
+            cuts.append(again[np.flatnonzero(np.diff((again - again[:1]) // width, prepend=-1))])
+        first = np.unique(np.concatenate(cuts))
+        # Least hashes are small numbers; multiplied, they spread over all parts.
+        found.append((first + at, np.append(first[1:], len(least)) + at, least[first] * _ODD))
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
