@@ -58,7 +58,7 @@ def parts_for(docs: DataFrame, part_bytes: int, text_col: str = "text") -> int:
     """Into how many parts to deal work on whole texts, so that a part holds
     about ``part_bytes`` at any size of the corpus and every core has some."""
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    return max(2 * partitions(docs.sparkSession), -(-total // part_bytes))
+    return max(partitions(docs.sparkSession), -(-total // part_bytes))
 
 
 def deal(keys: np.ndarray, parts: int, *columns: np.ndarray) -> Iterator[tuple]:

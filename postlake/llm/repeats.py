@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.common import arrow_schema, deal, gather, parts_for
-from postlake.runtime import materialize
 
 LENGTH = 50
 # Bytes of the substrings whose least hash a string belongs to.
@@ -210,7 +209,9 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text",
         rows.append((None, home, np.array(places, "<i4").tobytes(), None, None, None))
         return pa.table(list(zip(*rows)), schema=piece_arrow)
 
-    asked = materialize(homes.cogroup(shared.groupBy("home")).applyInArrow(ask, piece_schema))
+    # Both uses of this compute it anew from the same shuffled texts, which costs
+    # less than a written copy would take.
+    asked = homes.cogroup(shared.groupBy("home")).applyInArrow(ask, piece_schema)
 
     def answer(key, table):
         ids, row = gather(table["ids"], "<i4")
