@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from postlake.schemas import ID_SQL
 
 # An id is 1 to 20 ASCII digits; leading zeros are allowed.
-ID_PATTERN = r"^[0-9]{1,20}$"
+ID_PATTERN = r"^[0-9]{1,20}\z"
 # An integer count or flag: optional minus sign and ASCII digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
-ZERO_PATTERN = r"^-?0+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+ZERO_PATTERN = r"^-?0+\z"
 # The only accepted post time layout: UTC wall time with a +0000 suffix.
-CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\+0000$"
+CREATED_AT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\+0000\z"
 
 
 def to_id(text: Column) -> Column:
@@ -58,9 +58,10 @@ def parse_created_at(text: Column) -> Column:
 
 
 def fold_tag(tag: Column) -> Column:
-    """Comparison key of a tag: lower case with trailing spaces removed.
-    Leading spaces and inner text are significant."""
-    return F.rtrim(F.lower(tag))
+    """Comparison key of a tag: each letter lowered by itself, trailing spaces
+    removed. Leading spaces and inner text are significant."""
+    # Lowering looks at the letters around a sigma and splits a dotted I.
+    return F.rtrim(F.lower(F.translate(tag, "Σİ", "σi")))
 
 
 def ts_literal(value: _dt.datetime | str) -> Column:

@@ -1,8 +1,9 @@
 """JSON access on staged payloads.
 
 A payload is parsed once into a VARIANT with ``try_parse_json``; every field
-is then read from that value.  Parsing fails (NULL) for malformed text and for
-objects that repeat a key, which the loader treats as a bad row.  Paths use
+is then read from that value.  Parsing fails (NULL) for malformed text, for text
+after a complete value and for objects that repeat a key, which the loader
+treats as a bad row.  Paths use
 the ``$.a.b`` syntax.
 """
 
@@ -11,12 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SCALAR_FAIL_TYPES = ("OBJECT", "ARRAY")
+# Variant types of text, flags and whole numbers as they stand in the JSON. A
+# number with a fraction of zeros turns into a short decimal without one.
+EXACT_TYPES = r"^(STRING|BOOLEAN|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
 
 
 def parse_payload(payload: Column | str) -> Column:
-    """VARIANT of a JSON text; NULL when it does not parse or repeats a key."""
-    return F.try_parse_json(_col(payload))
+    """VARIANT of a JSON text; NULL when it does not parse or repeats a key.
+
+    The parser stops after the first value, so the text is read as the first
+    element of an array whose only other element marks the end."""
+    framed = F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(',"end"]')))
+
+    def first(a: Column) -> Column:
+        whole = (F.try_variant_get(a, "$[1]", "string") == F.lit("end")) & F.try_variant_get(a, "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(a, "$[0]", "variant"))
+
+    return F.get(F.transform(F.array(framed), first), F.lit(0))
 
 
 def node(v: Column | str, path: str) -> Column:
@@ -30,12 +42,6 @@ def node_type(v: Column | str, path: str) -> Column:
     return F.schema_of_variant(node(v, path))
 
 
-def is_present(v: Column | str, path: str) -> Column:
-    """True when ``path`` holds a value other than JSON null."""
-    t = node_type(v, path)
-    return t.isNotNull() & (t != F.lit("VOID"))
-
-
 def is_scalar_type(t: Column) -> Column:
     return (t != F.lit("VOID")) & ~t.startswith("OBJECT") & ~t.startswith("ARRAY")
 
@@ -46,6 +52,12 @@ def text_at(v: Column | str, path: str) -> Column:
     return F.try_variant_get(_col(v), path, "string")
 
 
+def exact_text(v: Column | str, path: str) -> Column:
+    """Text of the string, flag or whole number at ``path``; NULL for numbers
+    written with a fraction or an exponent, objects and arrays."""
+    return F.when(node_type(v, path).rlike(EXACT_TYPES), text_at(v, path))
+
+
 def json_scalar(v: Column | str, path: str) -> Column:
     """``JSON_VALUE``: the scalar at ``path`` as text; NULL when missing, JSON
     null, an object or an array."""

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions import json as J
-from postlake.runtime import spread
 from postlake.functions.convert import (
     ID_PATTERN,
     fold_tag,
@@ -60,20 +59,20 @@ def pending_rows(staging: DataFrame) -> DataFrame:
 
 def _converted(v: Column) -> dict[str, Column]:
     return {
-        "post_id": to_id(J.text_at(v, "$.id_str")),
+        "post_id": to_id(J.exact_text(v, "$.id_str")),
         "created_at": parse_created_at(J.text_at(v, "$.created_at")),
         "text": J.string_at(v, "$.text"),
-        "repost_count": to_count(J.text_at(v, "$.retweet_count")),
-        "favorite_count": to_count(J.text_at(v, "$.favorite_count")),
-        "has_video": to_flag(J.text_at(v, "$.contains_video")),
-        "has_image": to_flag(J.text_at(v, "$.contains_photo")),
-        "quoted_post_id": to_id(J.text_at(v, "$.quoted_status_id_str")),
-        "reply_to_user_id": to_id(J.text_at(v, "$.in_reply_to_user_id")),
-        "user_id": to_id(J.text_at(v, "$.user.id_str")),
+        "repost_count": to_count(J.exact_text(v, "$.retweet_count")),
+        "favorite_count": to_count(J.exact_text(v, "$.favorite_count")),
+        "has_video": to_flag(J.exact_text(v, "$.contains_video")),
+        "has_image": to_flag(J.exact_text(v, "$.contains_photo")),
+        "quoted_post_id": to_id(J.exact_text(v, "$.quoted_status_id_str")),
+        "reply_to_user_id": to_id(J.exact_text(v, "$.in_reply_to_user_id")),
+        "user_id": to_id(J.exact_text(v, "$.user.id_str")),
         "user_name": J.string_at(v, "$.user.name"),
         "screen_name": J.string_at(v, "$.user.screen_name"),
         "profile_image_url": J.string_at(v, "$.user.profile_image_url"),
-        "verified": to_flag(J.text_at(v, "$.user.verified")),
+        "verified": to_flag(J.exact_text(v, "$.user.verified")),
     }
 
 
@@ -94,7 +93,7 @@ def flatten_wide(rows: DataFrame, keep: list[str] | None = None,
     # Both steps run inside a generator (inline of a one-element array): a
     # later filter on the flattened columns cannot be pushed below it, so the
     # payload is parsed and converted exactly once per row.
-    parsed = spread(rows).select(
+    parsed = rows.select(
         "staging_id", *keep,
         F.inline(F.array(F.struct(J.parse_payload("payload").alias("_v")))))
     v = F.col("_v")
@@ -105,7 +104,7 @@ def flatten_wide(rows: DataFrame, keep: list[str] | None = None,
     tags = J.variant_array(v, "$.entities.hashtags")
     syms = J.variant_array(v, "$.entities.symbols")
     mentions = F.transform(J.variant_array(v, "$.entities.user_mentions"),
-                           lambda e: F.try_variant_get(e, "$.id_str", "string"))
+                           lambda e: J.exact_text(e, "$.id_str"))
     urls = F.transform(J.variant_array(v, "$.entities.urls"),
                        lambda e: F.struct(F.try_variant_get(e, "$.url", "string").alias("url"),
                                           F.try_variant_get(e, "$.expanded_url", "string")
@@ -144,8 +143,8 @@ def flatten_posts(rows: DataFrame) -> DataFrame:
 def with_post_key(staging: DataFrame) -> DataFrame:
     """Adds ``post_id``: the payload's ``id_str`` as an exact id, NULL when the
     payload does not parse, repeats a key or holds no plain-digit id."""
-    v = J.parse_payload("payload")
-    return spread(staging).withColumn("post_id", to_id(J.text_at(v, "$.id_str")))
+    parsed = staging.select("*", F.inline(F.array(F.struct(J.parse_payload("payload").alias("_v")))))
+    return parsed.withColumn("post_id", to_id(J.exact_text("_v", "$.id_str"))).drop("_v")
 
 
 def dedupe_posts(flat: DataFrame, within: list[str] | None = None) -> DataFrame:

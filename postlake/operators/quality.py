@@ -8,7 +8,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.convert import ts_literal
+from postlake.functions.convert import ID_PATTERN, ts_literal
 from postlake.operators import normalize as N
 from postlake.schemas import REQUIRED, WIDTHS
 
@@ -75,7 +75,7 @@ def child_rejects(survivors: DataFrame) -> DataFrame:
     """(staging_id, reason) for bad child entities of surviving posts: a
     null or non-string hashtag or symbol, a mention without a plain-digit id,
     a URL element without a url."""
-    bad_mention = F.exists("mentions", lambda m: ~F.coalesce(m.rlike(r"^[0-9]{1,20}$"),
+    bad_mention = F.exists("mentions", lambda m: ~F.coalesce(m.rlike(ID_PATTERN),
                                                              F.lit(False)))
     bad_url = F.exists("urls", lambda u: u["url"].isNull())
     reasons = F.array_compact(F.array(

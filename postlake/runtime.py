@@ -40,16 +40,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when its scan yields fewer
-    partitions than the cluster has task slots (a small table in one file).
-    Large inputs already arrive in many splits and are left alone."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast hint for ``df`` only when its row count is proven to be at
     most ``max_rows``; otherwise the planner picks a shuffle join."""

@@ -11,7 +11,7 @@ keeping every key in streaming state would grow without bound.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,9 +80,15 @@ def stream_pages(store: Store, source: str, heads: DataFrame, checkpoint: str, n
         fresh = new_pages.exceptAll(have) if have is not None else new_pages
         fresh = materialize(fresh)
         fresh.write.mode("append").parquet(inbox)
-        touched = fresh.select("run_id", "shard").distinct()
+        # A replayed batch finds its pages in the inbox already, but may not have
+        # landed their records, so every page of the batch counts as touched.
+        touched = new_pages.select("run_id", "shard").distinct()
         all_pages = spark.read.schema(page_schema).parquet(inbox).distinct()
-        group = all_pages.join(touched, ["run_id", "shard"], "left_semi")
+        # A page counts once all pages before it are there: one that is still to
+        # come may be the empty page that ends its shard.
+        place = F.dense_rank().over(Window.partitionBy("run_id", "shard").orderBy("page_no"))
+        group = (all_pages.join(touched, ["run_id", "shard"], "left_semi")
+                 .withColumn("_place", place).where("_place = page_no").drop("_place"))
         ok = X.accept_pages(X.page_cursors(group), shards)
         kept = group.join(ok.select("run_id", "shard", "page_no"),
                           ["run_id", "shard", "page_no"], "left_semi")

@@ -62,3 +62,24 @@ def test_json_scalar_and_fragment(spark):
 def test_duplicate_keys_do_not_parse(spark):
     df = spark.createDataFrame([('{"a": 1, "a": 2}',), ('{"u": {"b": 1, "b": 1}}',)], "p string")
     assert [r[0] for r in df.select(J.parse_payload("p").isNull()).collect()] == [True, True]
+
+
+def test_line_ends_and_letters_outside_ascii(spark):
+    assert one(spark, ["123\n"], C.to_id) == [None]
+    assert one(spark, ["3\n"], C.to_count) == [None]
+    assert one(spark, ["1\n"], C.to_flag) == [None]
+    assert one(spark, ["2016-03-01 10:00:00+0000\n"], C.parse_created_at) == [None]
+    folded = one(spark, ["ΟΔΟΣ", "οδοσ", "İx", "ix "], C.fold_tag)
+    assert folded[0] == folded[1] and folded[2] == folded[3]
+
+
+def test_only_one_complete_object_parses(spark):
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} more', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},"end"',
+             '{"a":1,"a":2}', '{bad', '', None]
+    assert one(spark, texts, lambda c: J.is_object(J.parse_payload(c))) == [True, True] + [False] * 9
+
+
+def test_numbers_are_taken_as_written(spark):
+    texts = ['{"a":7}', '{"a":7.0}', '{"a":7e0}', '{"a":"7"}', '{"a":683072231455375360}', '{"a":12345678901234567890}', '{"a":{}}']
+    got = one(spark, texts, lambda c: C.to_id(J.exact_text(J.parse_payload(c), "$.a")).cast("string"))
+    assert got == ["7", None, None, "7", "683072231455375360", "12345678901234567890", None]

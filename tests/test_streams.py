@@ -105,3 +105,36 @@ def test_stream_load_keys_are_stored_plus_valid_pending(spark, data_dir):
     pending = {int(r[0]) for r in flat_pending(spark, sf).where(F.col("valid"))
                .select("post_id").collect()}
     assert got == stored | pending
+
+
+def test_pages_land_whole_when_late_and_restarted(spark, data_dir, scratch, monkeypatch):
+    from postlake.plans import loads
+    from postlake.sources.tables import read_table
+
+    sf = os.path.join(data_dir, "sf0.001")
+    pages = read_table(spark, sf, "result_pages")
+    inbox = os.path.join(scratch, "pages")
+    for last in (True, False):  # later pages arrive before the first ones
+        pages.where((pages.page_no > 1) == last).coalesce(1).write.mode("append").parquet(inbox)
+    store = Store(spark, scratch + "/s")
+    store.create_tables()
+    run = (store, inbox, read_table(spark, sf, "search_heads"), os.path.join(scratch, "ckpt"), NOW, pages.schema)
+    unpack, calls = S.X.unpack_pages, []
+
+    def stop_once(df):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return unpack(df)
+
+    monkeypatch.setattr(S.X, "unpack_pages", stop_once)
+    try:
+        S.stream_pages(*run, max_files=1)
+    except Exception:
+        pass
+    S.stream_pages(*run, max_files=1)
+    cols = ["run_id", "shard", "page_no", "position"]
+    landed = sorted(map(tuple, spark.read.parquet(store.path("landed")).select(*cols).collect()))
+    assert len(calls) > 2
+    assert landed == sorted(map(tuple, loads.collect_pages_to_staging(spark, sf).select(*cols).collect()))
+    assert store.read("staging").count() == len(landed)
