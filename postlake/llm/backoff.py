@@ -8,7 +8,7 @@ itself.
 
 Counts of all runs are kept in tables partitioned by hash. Parts of the corpus
 send each of their runs there once, with its count, and get back the corpus-wide
-counts of those that occur more than once.
+counts alone, in the same order.
 """
 
 from __future__ import annotations
@@ -31,12 +31,10 @@ PART_BYTES = 8 << 20
 
 
 def totals(runs: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each run occurs outside of the text that ``runs`` are from.
-    Runs that are not ``known`` occur once in the corpus."""
+    """How often each run occurs outside of the text that ``runs`` are from,
+    by the corpus-wide ``counts`` of all ``known`` runs."""
     _, at, own = np.unique(runs, return_inverse=True, return_counts=True)
-    place = np.minimum(np.searchsorted(known, runs), max(0, len(known) - 1))
-    total = np.where(known[place] == runs, counts[place], 1) if len(known) else np.ones(len(runs), np.int64)
-    return total - own[at]
+    return counts[np.searchsorted(known, runs)] - own[at]
 
 
 def score(text: str, known: np.ndarray, counts: np.ndarray, order: int = ORDER) -> tuple[int, float, int]:
@@ -69,9 +67,12 @@ def score_documents(docs: DataFrame, order: int = ORDER, part_bytes: int = PART_
     schema = "part int, home int, runs binary, counts binary"
     arrow = arrow_schema(docs.sparkSession, schema)
 
-    def count(key, table):
+    def counted(table):
         found = [chains(h, k) for h in map(words, table["text"].to_pylist()) for k in range(1, min(order, len(h)) + 1)]
-        runs, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+        return np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+
+    def count(key, table):
+        runs, counts = counted(table)
         rows = [(p, key[0].as_py(), r, c) for p, r, c in deal(runs, parts, counts.astype("<u4"))]
         return pa.table(list(zip(*rows)) or [[], [], [], []], schema=arrow)
 
@@ -79,11 +80,9 @@ def score_documents(docs: DataFrame, order: int = ORDER, part_bytes: int = PART_
         runs, row = gather(table["runs"], "<u8")
         _, at = np.unique(runs, return_inverse=True)
         total = np.bincount(at, gather(table["counts"], "<u4")[0]).astype("<i8")[at]
-        often = total > 1
-        runs, row, total = runs[often], row[often], total[often]
         cuts = np.searchsorted(row, np.arange(table.num_rows + 1))
-        rows = [(key[0].as_py(), home, runs[a:b].tobytes(), total[a:b].tobytes())
-                for home, a, b in zip(table["home"].to_pylist(), cuts, cuts[1:]) if a < b]
+        rows = [(key[0].as_py(), home, None, total[a:b].tobytes())
+                for home, a, b in zip(table["home"].to_pylist(), cuts, cuts[1:])]
         return pa.table(list(zip(*rows)) or [[], [], [], []], schema=arrow)
 
     table = homes.applyInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
@@ -91,9 +90,8 @@ def score_documents(docs: DataFrame, order: int = ORDER, part_bytes: int = PART_
     out_arrow = arrow_schema(docs.sparkSession, out_schema)
 
     def rate(key, table, replies):
-        known, counts = gather(replies["runs"], "<u8")[0], gather(replies["counts"], "<i8")[0]
-        order_of = np.argsort(known, kind="stable")
-        known, counts = known[order_of], counts[order_of]
+        # Runs are dealt by key range, so the parts' answers follow each other in order.
+        known, counts = counted(table)[0], gather(replies.sort_by("part")["counts"], "<i8")[0]
         rows = [score(t, known, counts, order) for t in table["text"].to_pylist()]
         return pa.table([table["doc_id"], *(list(zip(*rows)) or [[], [], []])], schema=out_arrow)
 
