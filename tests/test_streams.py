@@ -111,7 +111,7 @@ def test_pages_land_whole_when_late_and_restarted(spark, data_dir, scratch, monk
     from postlake.plans import loads
     from postlake.sources.tables import read_table
 
-    sf = os.path.join(data_dir, "sf0.001")
+    sf = os.path.join(data_dir, "sf0.01")
     pages = read_table(spark, sf, "result_pages")
     inbox = os.path.join(scratch, "pages")
     for last in (True, False):  # later pages arrive before the first ones
@@ -135,6 +135,6 @@ def test_pages_land_whole_when_late_and_restarted(spark, data_dir, scratch, monk
     S.stream_pages(*run, max_files=1)
     cols = ["run_id", "shard", "page_no", "position"]
     landed = sorted(map(tuple, spark.read.parquet(store.path("landed")).select(*cols).collect()))
-    assert len(calls) > 2
+    assert landed and len(calls) > 2
     assert landed == sorted(map(tuple, loads.collect_pages_to_staging(spark, sf).select(*cols).collect()))
     assert store.read("staging").count() == len(landed)
