@@ -8,21 +8,13 @@ turn the join into a broadcast of whatever is left.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.functions.convert import fold_tag, ts_literal
+from postlake.functions.convert import fold_tag
 from postlake.operators import normalize as N
 
 
-def key_range(df: DataFrame, key: str) -> tuple | None:
-    """(min, max) of ``key`` over ``df``; None when it has no non-null key."""
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
-    return None if lo is None else (lo, hi)
-
-
 def within(existing: DataFrame, key: str, bounds: tuple | None) -> DataFrame:
     """Stored rows whose ``key`` lies in ``bounds`` (all rows when None)."""
     if bounds is None:
@@ -90,18 +82,6 @@ def new_symbols(survivors: DataFrame, stored: DataFrame, hashtags_added: DataFra
     return syms.join(have, ["post_id", "tag_key"], "left_anti").select("post_id", "tag")
 
 
-def new_tags(survivors: DataFrame, stored: DataFrame, bounds=None) -> DataFrame:
-    """New hashtags and symbols in one pass: the union of tags folded per
-    post, minus the post's stored tags.  Equals ``new_hashtags`` followed by
-    ``new_symbols``."""
-    tags = (N.tagged_elements(survivors)
-            .groupBy("post_id", "tag_key")
-            .agg(F.min(F.struct("kind", "tag")).alias("_t"))
-            .select("post_id", "tag_key", F.col("_t.tag").alias("tag")))
-    return (tags.join(_folded_stored(stored, bounds), ["post_id", "tag_key"], "left_anti")
-            .select("post_id", "tag"))
-
-
 def new_mentions(survivors: DataFrame, stored: DataFrame, bounds=None) -> DataFrame:
     """Distinct mention edges not stored yet; self-mentions and unknown
     targets are kept."""
@@ -110,25 +90,13 @@ def new_mentions(survivors: DataFrame, stored: DataFrame, bounds=None) -> DataFr
                             bounds)
 
 
-def restamp_targets(staging: DataFrame, valid_batch: DataFrame) -> DataFrame:
-    """Already processed staging rows whose post is in the valid batch."""
-    keys = valid_batch.select("post_id").distinct()
+def restamp_targets(staging: DataFrame, posts: DataFrame,
+                    carry: list[str] | None = None) -> DataFrame:
+    """Already processed staging rows whose post is in ``posts`` (one row per
+    post), with the columns ``carry`` of that row."""
     return (staging.where(F.col("processed_at").isNotNull() & F.col("post_id").isNotNull())
-            .join(keys, "post_id", "left_semi").select("staging_id"))
-
-
-def mark_processed(staging: DataFrame, batch: DataFrame, valid_batch: DataFrame,
-                   now: _dt.datetime | str, restamp: bool = False) -> DataFrame:
-    """Every staging row with its processed time after a load at ``now``:
-    every batch row is stamped; with ``restamp`` older copies of the batch's
-    valid posts are stamped again.  ``processed_flag`` follows the time."""
-    stamped = batch.select("staging_id")
-    if restamp:
-        stamped = stamped.unionByName(restamp_targets(staging, valid_batch))
-    stamped = stamped.distinct().withColumn("_now", ts_literal(now))
-    t = F.coalesce(F.col("_now"), F.col("processed_at"))
-    return (staging.join(stamped, "staging_id", "left")
-            .select("staging_id", t.alias("processed_at"), t.isNotNull().alias("processed_flag")))
+            .select("staging_id", "post_id").join(posts, "post_id")
+            .select("staging_id", *(carry or [])))
 
 
 def assign_ids(df: DataFrame, order_by: list[str], start: int = 0,
@@ -150,15 +118,13 @@ def assign_ids(df: DataFrame, order_by: list[str], start: int = 0,
               .withColumn("_pos", F.monotonically_increasing_id()))
     ranged = materialize(ranged)
     counts = sorted(ranged.groupBy("_pid").count().collect())
-    offsets, acc = {}, start
+    offsets, acc = [], start
     for pid, c in counts:
-        offsets[pid] = acc
+        offsets.append((pid, acc))
         acc += c
-    if offsets:
-        offset_map = F.create_map(*[x for pid, off in offsets.items()
-                                    for x in (F.lit(pid), F.lit(off).cast("bigint"))])
-    else:
-        offset_map = F.create_map().cast("map<int,bigint>")
+    # One row per partition.
+    offsets = F.broadcast(spark.createDataFrame(offsets, "_pid int, _offset bigint"))
     first_pos = F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    rid = offset_map[F.col("_pid")] + (F.col("_pos") - first_pos) + F.lit(1)
-    return ranged.withColumn(name, rid.cast("bigint")).drop("_pid", "_pos")
+    rid = F.col("_offset") + (F.col("_pos") - first_pos) + F.lit(1)
+    return (ranged.join(offsets, "_pid").withColumn(name, rid.cast("bigint"))
+            .drop("_pid", "_pos", "_offset"))

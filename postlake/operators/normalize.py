@@ -49,6 +49,11 @@ FLAT_COLUMNS = [
 # Extra columns the loader needs to route child rejects.
 FLAT_EXTRA = ["bad_hashtags", "bad_symbols", "failed_paths"]
 
+# What deduplicating authors and projecting posts read besides the two keys.
+AUTHOR_COLUMNS = ["user_id", "user_name", "screen_name", "profile_image_url", "verified"]
+POST_COLUMNS = ["user_id", "created_at", "text", "repost_count", "favorite_count", "has_video",
+                "has_image", "quoted_post_id", "reply_to_user_id"]
+
 REQUIRED = ["post_id", "user_id", "user_name", "text", "created_at"]
 
 

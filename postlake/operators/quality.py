@@ -27,15 +27,15 @@ def check_unique(df: DataFrame, keys: list[str], table_name: str) -> DataFrame:
 
 def check_references(posts: DataFrame, users: DataFrame) -> DataFrame:
     """Stored posts whose author or quoted post is missing; NULL passes."""
-    authors = (posts.select("post_id", F.col("user_id").alias("missing_id"))
-               .where(F.col("missing_id").isNotNull())
-               .join(users.select(F.col("user_id").alias("missing_id")), "missing_id", "left_anti")
-               .select(F.lit("author").alias("relation"), "post_id", "missing_id"))
-    quoted = (posts.select("post_id", F.col("quoted_post_id").alias("missing_id"))
-              .where(F.col("missing_id").isNotNull())
-              .join(posts.select(F.col("post_id").alias("missing_id")), "missing_id", "left_anti")
-              .select(F.lit("quoted").alias("relation"), "post_id", "missing_id"))
-    return authors.unionByName(quoted)
+    def dangling(relation, column, known):
+        # Distinct ids are matched first, so a busy author's posts never meet in
+        # one task; the few ids left over then pick their posts.
+        refs = posts.select("post_id", F.col(column).alias("missing_id")).where(F.col("missing_id").isNotNull())
+        missing = refs.select("missing_id").distinct().join(known.toDF("missing_id"), "missing_id", "left_anti")
+        return (refs.join(missing, "missing_id")
+                .select(F.lit(relation).alias("relation"), "post_id", "missing_id"))
+    return (dangling("author", "user_id", users.select("user_id"))
+            .unionByName(dangling("quoted", "quoted_post_id", posts.select("post_id"))))
 
 
 def check_required(flat: DataFrame, columns: list[str] = REQUIRED) -> DataFrame:
@@ -71,7 +71,7 @@ def check_parse(staging: DataFrame) -> DataFrame:
     return wide.select("staging_id", F.explode(paths).alias("path"))
 
 
-def child_rejects(survivors: DataFrame) -> DataFrame:
+def child_rejects(survivors: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """(staging_id, reason) for bad child entities of surviving posts: a
     null or non-string hashtag or symbol, a mention without a plain-digit id,
     a URL element without a url."""
@@ -84,7 +84,7 @@ def child_rejects(survivors: DataFrame) -> DataFrame:
         F.when(bad_mention, F.lit("mention")),
         F.when(bad_url, F.lit("url")),
     ))
-    return survivors.select("staging_id", F.explode(reasons).alias("reason"))
+    return survivors.select("staging_id", F.explode(reasons).alias("reason"), *(carry or []))
 
 
 def reject_bad_rows(flat_wide: DataFrame, now: _dt.datetime | str) -> DataFrame:

@@ -43,48 +43,48 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per post among valid pending rows, lowest staging id."""
-    return survivors(spark, tables_dir).select(
-        "staging_id", "post_id", "user_id", "user_name", "created_at", "text",
-        "repost_count", "favorite_count")
+    return survivors(spark, tables_dir, "user_id", "user_name", "created_at", "text",
+                     "repost_count", "favorite_count")
 
 
 def dedupe_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One author row per user among the surviving posts."""
-    return N.dedupe_users(survivors(spark, tables_dir))
+    return N.dedupe_users(survivors(spark, tables_dir, *N.AUTHOR_COLUMNS))
 
 
 def project_users(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
     """The batch's authors on the users schema."""
-    return N.project_users(N.dedupe_users(survivors(spark, tables_dir)), now)
+    return N.project_users(dedupe_users(spark, tables_dir), now)
 
 
 def project_posts(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
     """The batch's surviving posts on the posts schema."""
-    return N.project_posts(survivors(spark, tables_dir), now)
+    return N.project_posts(survivors(spark, tables_dir, *N.POST_COLUMNS), now)
 
 
 def explode_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.explode_urls(survivors(spark, tables_dir))
+    return N.explode_urls(survivors(spark, tables_dir, "urls"))
 
 
 def explode_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.explode_hashtags(survivors(spark, tables_dir))
+    return N.explode_hashtags(survivors(spark, tables_dir, "hashtags"))
 
 
 def explode_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.explode_symbols(survivors(spark, tables_dir))
+    return N.explode_symbols(survivors(spark, tables_dir, "symbols"))
 
 
 def explode_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.explode_mentions(survivors(spark, tables_dir))
+    return N.explode_mentions(survivors(spark, tables_dir, "user_id", "mentions"))
 
 
 def distinct_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.distinct_entities(survivors(spark, tables_dir))
+    return N.distinct_entities(
+        survivors(spark, tables_dir, "hashtags", "symbols", "urls", "mentions"))
 
 
 def union_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.union_tags(survivors(spark, tables_dir))
+    return N.union_tags(survivors(spark, tables_dir, "hashtags", "symbols"))
 
 
 def _raw(spark, tables_dir, path):
@@ -144,7 +144,7 @@ def staging_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_pending_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per folded tag, the number of distinct valid pending posts carrying
-    it, most frequent first."""
-    tags = N.tagged_elements(survivors(spark, tables_dir)).select("post_id", "tag_key").distinct()
-    return (tags.groupBy("tag_key").agg(F.count(F.lit(1)).alias("n_posts"))
-            .orderBy(F.desc("n_posts"), "tag_key"))
+    it."""
+    surv = survivors(spark, tables_dir, "hashtags", "symbols")
+    tags = N.tagged_elements(surv).select("post_id", "tag_key").distinct()
+    return tags.groupBy("tag_key").agg(F.count(F.lit(1)).alias("n_posts"))

@@ -38,7 +38,7 @@ def check_required(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def check_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch values longer than the declared widths."""
-    surv = survivors(spark, tables_dir)
+    surv = survivors(spark, tables_dir, *N.AUTHOR_COLUMNS, "hashtags", "symbols", "urls")
     return Q.check_lengths(N.dedupe_users(surv), N.union_tags(surv), N.explode_urls(surv))
 
 

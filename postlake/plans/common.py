@@ -30,9 +30,13 @@ def flat_pending(spark: SparkSession, tables_dir: str) -> DataFrame:
     return N.flatten_wide(pending(spark, tables_dir).select("staging_id", "payload"))
 
 
-def survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pending batch's surviving copies, one per post."""
-    return N.dedupe_posts(flat_pending(spark, tables_dir).where(F.col("valid")))
+def survivors(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The pending batch's surviving copies, one per post.
+
+    Name the ``columns`` a job needs besides ``staging_id`` and ``post_id``:
+    deduplication shuffles whole rows, so others would travel for nothing."""
+    valid = flat_pending(spark, tables_dir).where(F.col("valid"))
+    return N.dedupe_posts(valid.select("staging_id", "post_id", *columns) if columns else valid)
 
 
 def working_store(spark: SparkSession, tables_dir: str, kind: str) -> Store:

@@ -144,9 +144,7 @@ def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str
     # (staging_id, reason) so a rerun adds nothing.
     rejects = (flat.where(~F.col("valid"))
                .select("staging_id", F.lit("row").alias("reason"), "_batch", "_now")
-               .unionByName(Q.child_rejects(survivors.select(
-                   "staging_id", "bad_hashtags", "bad_symbols", "mentions", "urls", "_batch",
-                   "_now")).join(survivors.select("staging_id", "_batch", "_now"), "staging_id"))
+               .unionByName(Q.child_rejects(survivors, carry=["_batch", "_now"]))
                .withColumnRenamed("_now", "rejected_at"))
     rejects = rejects.join(store.read("rejects").select("staging_id", "reason"),
                            ["staging_id", "reason"], "left_anti")
@@ -155,12 +153,11 @@ def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str
     if stamp:
         stamps = flat.select("staging_id", "_batch", F.col("_now").alias("processed_at"))
         if restamp:
-            last = valid.agg(F.max(F.struct("_batch", "_now")).alias("_l")).first()["_l"]
-            if last is not None:
-                old = I.restamp_targets(store.scan_staging(), valid)
-                stamps = stamps.unionByName(old.select(
-                    "staging_id", F.lit(last[0]).cast("bigint").alias("_batch"),
-                    ts_literal(last[1]).alias("processed_at")))
+            # An older copy takes the time of the last batch that has its post.
+            last = (valid.groupBy("post_id").agg(F.max(F.struct("_batch", "_now")).alias("_l"))
+                    .select("post_id", "_l._batch", F.col("_l._now").alias("_time")))
+            old = I.restamp_targets(store.scan_staging(), last, ["_batch", "_time"])
+            stamps = stamps.unionByName(old.withColumnRenamed("_time", "processed_at"))
         stamps = materialize(stamps.dropDuplicates(["staging_id"]))
         result.add("processed", [(r[0], r[1]) for r in stamps.groupBy("_batch").count().collect()])
         store.stamp_rows(stamps.drop("_batch"))

@@ -39,6 +39,19 @@ def run_load(store: Store, now=RUN_TIME, restamp: bool = False) -> DataFrame:
     return counts_frame(store.spark, [(t, res.total(t)) for t in L.TABLE_ORDER])
 
 
+def load_arrivals(spark: SparkSession, tables_dir: str, now=RUN_TIME,
+                  later=RUN_TIME + _dt.timedelta(days=1)) -> DataFrame:
+    """Load staging at ``now``, land the newly arrived rows, and load those
+    ``later``, giving that time to older copies of their posts as well.
+    Returns when every staging row was last processed."""
+    store = working_store(spark, tables_dir, "arrivals")
+    L.load(store, L.single_batch(store.pending(), now))
+    arrived = read_table(spark, tables_dir, "staging_arrivals")
+    store.append_staging(arrived.join(store.read("staging").select("staging_id"), "staging_id", "left_anti"))
+    L.load(store, L.single_batch(store.pending(), later), restamp=True)
+    return store.scan_staging().select("staging_id", "processed_at", "processed_flag")
+
+
 def rebuild_store(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
     """Rebuild the five tables from scratch from every staging row,
     processed or not, leaving staging stamps untouched."""
@@ -78,10 +91,10 @@ def mark_processed(spark: SparkSession, tables_dir: str, now=RUN_TIME,
     """Stamp every pending row processed at ``now`` (and, with ``restamp``,
     older copies of the batch's valid posts); the stamps are persisted."""
     store = working_store(spark, tables_dir, "stamps")
-    batch = materialize(store.pending().select("staging_id", "payload"))
+    batch = materialize(store.pending().select("staging_id", *(["payload"] if restamp else [])))
     stamped = batch.select("staging_id")
     if restamp:
-        valid = N.flatten_wide(batch).where(F.col("valid")).select("post_id")
+        valid = N.flatten_wide(batch).where(F.col("valid")).select("post_id").distinct()
         stamped = stamped.unionByName(I.restamp_targets(store.scan_staging(), valid))
     store.stamp(stamped.distinct(), now)
     return store.scan_staging().select("staging_id", "processed_at", "processed_flag")

@@ -1,6 +1,7 @@
-"""Streaming jobs over a store seeded from ``tables_dir``.  Each drains what
-is available (``availableNow``), so it can run on a schedule or stay up as
-a continuous query, and returns the state it leaves behind."""
+"""Streaming jobs that read the tables of ``tables_dir`` in place.  Each drains
+what is available (``availableNow``), so it can run on a schedule or stay up as
+a continuous query, and returns the state it leaves behind.  ``max_files``
+bounds the files of a micro-batch; by default one takes all there are."""
 
 from __future__ import annotations
 
@@ -8,54 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlake.plans.common import RUN_TIME, working_store
 from postlake.runtime import new_work_dir
-from postlake.sources.store import post_key
-from postlake.sources.tables import read_table
+from postlake.sources.tables import read_table, stream_path
 from postlake.streaming import streams as S
 
-# Files per micro-batch when draining a folder.
-FILES_PER_TRIGGER = 4
 
-
-def stream_load_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
+def stream_load_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME,
+                        max_files: int | None = None) -> DataFrame:
     """Load staging as a stream, micro-batch by micro-batch; the keys of the
     posts table afterwards."""
     store = working_store(spark, tables_dir, "stream-load")
-    arrivals = land_as_files(spark, tables_dir, store)
-    S.stream_load(store, arrivals, new_work_dir(spark, "stream-load-ckpt"), now,
-                  max_files=FILES_PER_TRIGGER)
+    S.stream_load(store, stream_path(tables_dir, "staging"), new_work_dir(spark, "stream-load-ckpt"),
+                  now, max_files)
     return store.read("posts").select("post_id")
 
 
-def land_as_files(spark: SparkSession, tables_dir: str, store) -> str:
-    """The staging table of ``tables_dir`` written as a folder of files in
-    ingest order, the way a landing zone receives them, for a stream to
-    drain."""
-    path = store.path("staging_arrivals")
-    rows = read_table(spark, tables_dir, "staging")
-    (rows.withColumn("post_id", post_key())
-     .repartitionByRange(8, "staging_id").write.parquet(path))
-    return path
-
-
-def stream_pages_to_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
-    """Land result pages as they arrive in a folder; the landed records."""
+def stream_pages_to_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME,
+                            max_files: int | None = None) -> DataFrame:
+    """Land result pages as they arrive; the landed records."""
     store = working_store(spark, tables_dir, "stream-pages")
-    pages = read_table(spark, tables_dir, "result_pages")
-    arrivals = store.path("page_arrivals")
-    pages.repartition(4, "run_id").write.parquet(arrivals)
-    S.stream_pages(store, arrivals, read_table(spark, tables_dir, "search_heads"),
-                   new_work_dir(spark, "stream-pages-ckpt"), now, pages.schema,
-                   max_files=1)
+    S.stream_pages(store, stream_path(tables_dir, "result_pages"),
+                   read_table(spark, tables_dir, "search_heads"),
+                   new_work_dir(spark, "stream-pages-ckpt"), now,
+                   read_table(spark, tables_dir, "result_pages").schema, max_files)
     return (spark.read.parquet(store.path("landed"))
             .select("run_id", "shard", "page_no", "position", "post_id_text"))
 
 
-def stream_watchlist_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_watchlist_matches(spark: SparkSession, tables_dir: str,
+                             max_files: int | None = None) -> DataFrame:
     """Watchlist (term, post) pairs emitted once each as staging arrives."""
-    store = working_store(spark, tables_dir, "stream-match")
-    out = store.path("watch_matches")
-    arrivals = land_as_files(spark, tables_dir, store)
-    S.stream_matches(store, arrivals, read_table(spark, tables_dir, "watch_terms"),
-                     out, new_work_dir(spark, "stream-match-ckpt"),
-                     max_files=FILES_PER_TRIGGER)
+    out = f"{new_work_dir(spark, 'stream-match')}/watch_matches"
+    S.stream_matches(spark, stream_path(tables_dir, "staging"),
+                     read_table(spark, tables_dir, "watch_terms"), out,
+                     new_work_dir(spark, "stream-match-ckpt"), max_files)
     return spark.read.parquet(out).select("term", "post_id")

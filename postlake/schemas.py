@@ -74,12 +74,6 @@ PROCESSED = T.StructType([
     T.StructField("stamp_seq", T.LongType(), False),
 ])
 
-WATCH_TERMS = T.StructType([
-    T.StructField("term", T.StringType(), False),
-    T.StructField("prefix", T.StringType(), False),
-    T.StructField("symbol", T.StringType(), False),
-])
-
 TABLES = {
     "staging": STAGING,
     "users": USERS,

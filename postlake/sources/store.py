@@ -35,7 +35,7 @@ BASE_TABLES = ["staging"] + S.TARGETS
 
 def post_key(payload_col: str = "payload"):
     """The stored post key of a staging row (see ``with_post_key``)."""
-    return to_id(J.text_at(J.parse_payload(payload_col), "$.id_str"))
+    return to_id(J.exact_text(J.parse_payload(payload_col), "$.id_str"))
 
 
 class Store:

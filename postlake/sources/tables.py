@@ -16,6 +16,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """Where a file stream reads a table.  A table may be one file, which a
+    stream only takes by a pattern; the pattern fits this table alone."""
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder, ids cast to ``decimal(20,0)``."""
     df = spark.read.parquet(table_path(tables_dir, name))

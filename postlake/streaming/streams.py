@@ -21,8 +21,17 @@ from postlake.operators import normalize as N
 from postlake.operators import search as X
 from postlake.plans import loader as L
 from postlake.runtime import broadcast_if_small, materialize
-from postlake.schemas import ID
-from postlake.sources.store import STORE_STAGING, Store, conform
+from postlake.schemas import ID, STAGING
+from postlake.sources.store import Store, conform
+
+
+def _files(spark: SparkSession, source: str, schema: T.StructType,
+           max_files: int | None) -> DataFrame:
+    """Parquet files of ``source`` as a stream."""
+    stream = spark.readStream.schema(schema)
+    if max_files:
+        stream = stream.option("maxFilesPerTrigger", max_files)
+    return stream.parquet(source)
 
 
 def _run(query_builder, checkpoint: str):
@@ -41,15 +50,16 @@ def stream_load(store: Store, source: str, checkpoint: str, now,
 
     Rows already processed (a processed time on arrival, or a stamp in the
     store) are skipped; each micro-batch is one load at ``now``."""
-    spark = store.spark
-    stream = spark.readStream.schema(STORE_STAGING)
-    if max_files:
-        stream = stream.option("maxFilesPerTrigger", max_files)
-    rows = stream.parquet(source)
+    rows = _files(store.spark, source, STAGING, max_files)
 
     def load_micro_batch(batch: DataFrame, epoch_id: int) -> None:
-        fresh = (batch.where(F.col("processed_at").isNull())
-                 .join(store.read("processed").select("staging_id"), "staging_id", "left_anti"))
+        fresh = batch.where(F.col("processed_at").isNull())
+        # Stamps outside the ids of this micro-batch are not read.
+        lo, hi = fresh.agg(F.min("staging_id"), F.max("staging_id")).first()
+        if lo is None:
+            return
+        done = I.within(store.read("processed").select("staging_id"), "staging_id", (lo, hi))
+        fresh = fresh.join(done, "staging_id", "left_anti")
         L.load(store, L.single_batch(fresh.select("staging_id", "payload"), now))
 
     _run(rows.writeStream.foreachBatch(load_micro_batch), checkpoint)
@@ -68,27 +78,28 @@ def stream_pages(store: Store, source: str, heads: DataFrame, checkpoint: str, n
     spark = store.spark
     inbox = store.path("page_inbox")
     landed = store.path("landed")
-    stream = spark.readStream.schema(page_schema)
-    if max_files:
-        stream = stream.option("maxFilesPerTrigger", max_files)
-    pages = stream.parquet(source)
+    pages = _files(spark, source, page_schema, max_files)
     shards = materialize(X.id_shards(heads))
 
     def land_micro_batch(batch: DataFrame, epoch_id: int) -> None:
         new_pages = batch.distinct()
+        # Only the runs and shards of this batch are looked up in the inbox.
+        touched = materialize(new_pages.select("run_id", "shard").distinct())
         have = _read_or_empty(spark, inbox, page_schema)
-        fresh = new_pages.exceptAll(have) if have is not None else new_pages
+        fresh = new_pages
+        if have is not None:
+            have = have.join(touched, ["run_id", "shard"], "left_semi")
+            fresh = fresh.exceptAll(have.select(fresh.columns))
         fresh = materialize(fresh)
         fresh.write.mode("append").parquet(inbox)
         # A replayed batch finds its pages in the inbox already, but may not have
         # landed their records, so every page of the batch counts as touched.
-        touched = new_pages.select("run_id", "shard").distinct()
-        all_pages = spark.read.schema(page_schema).parquet(inbox).distinct()
+        all_pages = (spark.read.schema(page_schema).parquet(inbox)
+                     .join(touched, ["run_id", "shard"], "left_semi").distinct())
         # A page counts once all pages before it are there: one that is still to
         # come may be the empty page that ends its shard.
         place = F.dense_rank().over(Window.partitionBy("run_id", "shard").orderBy("page_no"))
-        group = (all_pages.join(touched, ["run_id", "shard"], "left_semi")
-                 .withColumn("_place", place).where("_place = page_no").drop("_place"))
+        group = all_pages.withColumn("_place", place).where("_place = page_no").drop("_place")
         ok = X.accept_pages(X.page_cursors(group), shards)
         kept = group.join(ok.select("run_id", "shard", "page_no"),
                           ["run_id", "shard", "page_no"], "left_semi")
@@ -113,17 +124,13 @@ def stream_pages(store: Store, source: str, heads: DataFrame, checkpoint: str, n
     _run(pages.writeStream.foreachBatch(land_micro_batch), checkpoint)
 
 
-def stream_matches(store: Store, source: str, terms: DataFrame, out_path: str,
+def stream_matches(spark: SparkSession, source: str, terms: DataFrame, out_path: str,
                    checkpoint: str, max_files: int | None = None) -> None:
     """Emit each (term, post_id) pair once as valid staged copies arrive.
 
     The output table is the state: a pair already written is dropped by an
     anti-join, also when a micro-batch is replayed after a restart."""
-    spark = store.spark
-    stream = spark.readStream.schema(STORE_STAGING)
-    if max_files:
-        stream = stream.option("maxFilesPerTrigger", max_files)
-    rows = stream.parquet(source)
+    rows = _files(spark, source, STAGING, max_files)
     t = materialize(terms.select("term", "prefix", "symbol"))
 
     def match_micro_batch(batch: DataFrame, epoch_id: int) -> None:

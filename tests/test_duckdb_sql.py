@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from postlake.plans import batch, checks, collection, loads
+from postlake.plans import batch, checks, collection, loads, relations
 from postlake.plans.sql import duckdb_sql
 
 JOBS = {
@@ -25,6 +25,8 @@ JOBS = {
     "accept_pages": collection.accept_pages,
     "check_references": checks.check_references,
     "assign_ids": loads.assign_ids,
+    "quote_threads": relations.quote_threads,
+    "related_tags": relations.related_tags,
 }
 
 

@@ -2,9 +2,11 @@
 same rules, row by row, over the sf0.01 tables."""
 
 import datetime as dt
+import decimal
 import json
 import os
 import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -223,3 +225,94 @@ def test_load_matches_model(spark, data_dir, model):
     assert store.read("post_tags").count() == seeded["post_tags"] + len(model["post_tags"])
     rejects = {(r["staging_id"], r["reason"]) for r in store.read("rejects").collect()}
     assert rejects == model["rejects"]
+
+
+@pytest.fixture(scope="module")
+def survivors(model):
+    """Per post the staging id and flattened row that a load keeps."""
+    kept = {}
+    for sid, f in sorted(model["flat"].items()):
+        if f["valid"]:
+            kept.setdefault(f["post_id"], (sid, f))
+    return kept
+
+
+def plain(df, *cols):
+    """Rows as a sorted list, with ids as integers."""
+    return sorted((tuple(int(v) if isinstance(v, decimal.Decimal) else v for v in r)
+                   for r in df.select(*cols).collect()), key=repr)
+
+
+def test_previews_of_a_load_match_model(spark, data_dir, model):
+    from postlake.plans import incremental as P
+
+    sf = os.path.join(data_dir, "sf0.01")
+    assert dict(plain(P.new_users(spark, sf), "user_id", "user_name")) == model["users"]
+    assert {p for (p,) in plain(P.new_posts(spark, sf), "post_id")} == model["posts"]
+    tags = plain(P.new_hashtags(spark, sf), "post_id", "tag") + plain(P.new_symbols(spark, sf), "post_id", "tag")
+    assert len(tags) == len(set(tags)) and set(tags) == model["post_tags"]
+    assert set(plain(P.new_urls(spark, sf), "post_id", "url")) == model["post_urls"]
+    edges = plain(P.new_mentions(spark, sf), "post_id", "source_user_id", "target_user_id")
+    assert len(edges) == len(set(edges)) and set(edges) == model["post_mentions"]
+
+
+def test_entities_match_model(spark, data_dir, survivors):
+    from postlake.plans import batch as B
+
+    sf = os.path.join(data_dir, "sf0.01")
+    each = {k: [(p, v) for p, (_, f) in survivors.items() for v in f[k]] for k in ("hashtags", "symbols", "urls", "mentions")}
+    urls = [(p, *u) for p, u in each["urls"] if u[0] is not None]
+    mentions = [(p, int(m)) for p, m in each["mentions"] if m is not None and ID.fullmatch(m)]
+    assert plain(B.explode_hashtags(spark, sf), "post_id", "tag") == sorted(each["hashtags"], key=repr)
+    assert plain(B.explode_symbols(spark, sf), "post_id", "tag") == sorted(each["symbols"], key=repr)
+    assert plain(B.explode_urls(spark, sf), "post_id", "url", "expanded_url") == sorted(urls, key=repr)
+    assert plain(B.explode_mentions(spark, sf), "post_id", "target_user_id") == sorted(mentions, key=repr)
+    want = {("hashtag", p, fold(t)) for p, t in each["hashtags"]} | {("symbol", p, fold(t)) for p, t in each["symbols"]}
+    want |= {("url", p, u) for p, u, _ in urls} | {("mention", p, str(m)) for p, m in mentions}
+    assert plain(B.distinct_entities(spark, sf), "kind", "post_id", "value") == sorted(want, key=repr)
+    tags = {(p, fold(t)) for k in ("hashtags", "symbols") for p, t in each[k]}
+    assert dict(plain(B.top_pending_tags(spark, sf), "tag_key", "n_posts")) == Counter(t for _, t in tags)
+
+
+def test_outcomes_match_model(spark, data_dir, model, survivors):
+    from postlake.plans.incremental import staging_outcomes
+
+    def outcome(sid, f):
+        if not f["valid"]:
+            return "rejected"
+        if survivors[f["post_id"]][0] != sid:
+            return "duplicate"
+        return "loaded" if f["post_id"] in model["posts"] else "known"
+
+    got = plain(staging_outcomes(spark, os.path.join(data_dir, "sf0.01")), "staging_id", "outcome")
+    assert got == sorted(((sid, outcome(sid, f)) for sid, f in model["flat"].items()), key=repr)
+
+
+def test_authors_and_posts_match_model(spark, data_dir, survivors):
+    from postlake.plans import batch as B
+
+    sf = os.path.join(data_dir, "sf0.01")
+    cols = ["post_id", "user_id", "created_at", "text", "repost_count", "favorite_count", "has_video", "has_image",
+            "quoted_post_id", "reply_to_user_id"]
+    assert plain(B.project_posts(spark, sf), *cols) == sorted((tuple(f[c] for c in cols) for _, f in survivors.values()), key=repr)
+    authors = {}
+    for _, f in sorted(survivors.values(), key=lambda x: x[0]):
+        authors.setdefault(f["user_id"], (f["user_id"], f["user_name"], f["screen_name"], f["verified"]))
+    assert plain(B.project_users(spark, sf), "user_id", "user_name", "screen_name", "verified") == sorted(authors.values(), key=repr)
+
+
+def test_second_load_restamps_older_copies(spark, data_dir):
+    from postlake.plans.loads import load_arrivals
+
+    sf = os.path.join(data_dir, "sf0.01")
+    old = {r["staging_id"]: r for r in pq.read_table(os.path.join(sf, "staging.parquet")).to_pylist()}
+    new = {r["staging_id"]: r for r in pq.read_table(os.path.join(sf, "staging_arrivals.parquet")).to_pylist()
+           if r["staging_id"] not in old}
+    later = NOW + dt.timedelta(days=1)
+    batch = {sid: flatten(r["payload"]) for sid, r in new.items() if r["processed_at"] is None}
+    again = {f["post_id"] for f in batch.values() if f["valid"]}
+    want = {sid: r["processed_at"] or NOW for sid, r in (old | new).items()} | dict.fromkeys(batch, later)
+    want |= {sid: later for sid, r in (old | new).items() if flatten(r["payload"])["post_id"] in again}
+    got = load_arrivals(spark, sf).collect()
+    assert {r["staging_id"]: r["processed_at"] for r in got} == want
+    assert len(got) == len(want) and all(r["processed_flag"] for r in got)

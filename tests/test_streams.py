@@ -69,11 +69,11 @@ def test_stream_matches_emits_each_pair_once(spark, scratch):
                                   "term string, prefix string, symbol string")
     out = os.path.join(scratch, "pairs")
     ckpt = os.path.join(scratch, "ckpt")
-    S.stream_matches(store, store.path("staging"), terms, out, ckpt, max_files=1)
+    S.stream_matches(spark, store.path("staging"), terms, out, ckpt, max_files=1)
     # New copies arrive later; a restart from the checkpoint emits no repeats.
     store.append_staging(staging_rows(spark, [(50, post(1, symbols=["vant"])),
                                               (51, post(9, hashtags=["VANT"]))]))
-    S.stream_matches(store, store.path("staging"), terms, out, ckpt, max_files=1)
+    S.stream_matches(spark, store.path("staging"), terms, out, ckpt, max_files=1)
     got = sorted((r["term"], int(r["post_id"])) for r in spark.read.parquet(out).collect())
     expected = {("$VANT", 1 + i % 3) for i in range(1, 10)}
     expected |= {("#VANT", 1 + i % 3) for i in range(1, 10) if i % 2}
