@@ -35,6 +35,8 @@ GRAM = 18
 PART_BYTES = 8 << 20
 # Very long texts are hashed this many bytes at a time.
 BLOCK = 1 << 18
+# Lower bits of a hash that do not count when parts learn which are shared.
+LOW = np.uint64(17)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,6 +129,20 @@ def earlier(pieces: list[bytes], first: np.ndarray, length: int = LENGTH) -> Ite
             a = stop
 
 
+def _pack(hashes: np.ndarray) -> bytes:
+    """The upper six bytes of each hash: enough to tell which are shared, as a
+    chance match only sends a piece that then proves to be alone."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpack(blobs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Packed hashes of all blobs, and the row each came from."""
+    upper, row = gather(blobs, "V6")
+    hashes = np.zeros((len(upper), 8), np.uint8)
+    hashes[:, 2:] = upper.view(np.uint8).reshape(-1, 6)
+    return hashes.view("<u8").ravel(), row
+
+
 def _sorted_rows(table: pa.Table) -> tuple[pa.Table, list[int], list[np.ndarray]]:
     """The documents of a part in an order that does not depend on how they
     arrived, so that a position names the same text in every step."""
@@ -157,21 +173,21 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text",
     hash_arrow = arrow_schema(spark, hash_schema)
 
     def report(key, table):
-        each = [np.unique(runs(raw, length)[2]) for raw in _sorted_rows(table)[2] if len(raw) >= length]
+        each = [np.unique(runs(raw, length)[2] >> LOW) for raw in _sorted_rows(table)[2] if len(raw) >= length]
         values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *each]), return_counts=True)
-        # The last bit says whether several documents of this part have it.
-        rows = [(p, key[0].as_py(), h) for p, h in
-                deal(values & ~np.uint64(1) | (counts > 1).astype(np.uint64), parts)]
+        # The bit below says whether several documents of this part have it.
+        marked = (values << np.uint64(1) | (counts > 1).astype(np.uint64)) << LOW - np.uint64(1)
+        rows = [(p, key[0].as_py(), _pack(np.frombuffer(h, np.uint64))) for p, h in deal(marked, parts)]
         return pa.table(list(zip(*rows)) or [[], [], []], schema=hash_arrow)
 
     def share(key, table):
-        hashes, row = gather(table["hashes"], "<u8")
-        _, at, counts = np.unique(hashes >> np.uint64(1), return_inverse=True, return_counts=True)
-        known = (counts > 1) | np.bincount(at, hashes & np.uint64(1)).astype(bool)
+        hashes, row = _unpack(table["hashes"])
+        _, at, counts = np.unique(hashes >> LOW, return_inverse=True, return_counts=True)
+        known = (counts > 1) | np.bincount(at, hashes >> LOW - np.uint64(1) & np.uint64(1)).astype(bool)
         homes = table["home"].to_pylist()
-        kept = hashes[known[at]] >> np.uint64(1)
+        kept = hashes[known[at]]
         cuts = np.searchsorted(row[known[at]], np.arange(len(homes) + 1))
-        rows = [(key[0].as_py(), h, kept[a:b].tobytes()) for h, a, b in zip(homes, cuts, cuts[1:]) if a < b]
+        rows = [(key[0].as_py(), h, _pack(kept[a:b])) for h, a, b in zip(homes, cuts, cuts[1:]) if a < b]
         return pa.table(list(zip(*rows)) or [[], [], []], schema=hash_arrow)
 
     shared = (homes.applyInArrow(report, hash_schema).groupBy("part").applyInArrow(share, hash_schema))
@@ -183,7 +199,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text",
     def ask(key, table, replies):
         if not table.num_rows or not replies.num_rows:
             return piece_arrow.empty_table()
-        known = np.sort(gather(replies["hashes"], "<u8")[0])
+        known = np.sort(_unpack(replies["hashes"])[0] >> LOW)
         _, ids, texts = _sorted_rows(table)
         number: dict[bytes, int] = {}
         first: list[int] = []
@@ -191,7 +207,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text",
         places = []
         for d, raw in enumerate(texts):
             starts, ends, values = runs(raw, length)
-            short = values >> np.uint64(1)
+            short = values >> LOW
             hit = np.flatnonzero(known[np.minimum(np.searchsorted(known, short), len(known) - 1)] == short)
             whole = raw.tobytes()
             for a, b, v in zip(starts[hit].tolist(), ends[hit].tolist(), values[hit].tolist()):
