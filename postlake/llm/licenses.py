@@ -1,18 +1,19 @@
 """Finds licence notices in text by conditional compression.
 
 Blocks of text around licence vocabulary are compressed once plainly and once
-with each template as a raw dictionary. A template that shrinks a block most is
-its likely source; the wording of both is then compared word by word, and the
-words missing from or added to the template decide and are reported.
+with each template as a raw dictionary. Templates that shrink a block are lined
+up with it word by word, wherever they fit best, and the words missing from or
+added to the template decide and are reported. A block can hold many notices.
 """
 
 from __future__ import annotations
 
-import difflib
 import functools
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from postlake.llm.common import documents, map_rows
@@ -89,41 +90,69 @@ def _template_words(name: str) -> list[str]:
     return [w.lower() for w in WORD.findall(TEMPLATES[name])]
 
 
-def wording(name: str, block: str) -> tuple[int, int, list[str], list[str]]:
-    """Place in ``block`` of the template's wording, with the words it lacks
-    and those it adds between the first and the last matching word."""
+def wordings(name: str, words: list[str]) -> list[tuple[int, int, list[str], list[str]]]:
+    """Every place where ``words`` have the template's wording: first word and
+    the one after the last, the template's words it lacks and those it adds."""
     known = _template_words(name)
-    words = list(WORD.finditer(block))
-    match = difflib.SequenceMatcher(None, known, [w[0].lower() for w in words], autojunk=False)
-    same = [m for m in match.get_matching_blocks() if m.size]
-    if not same:
-        return 0, 0, known, []
-    first, last = same[0].b, same[-1].b + same[-1].size
-    kept = {i for m in same for i in range(m.b, m.b + m.size)}
-    there = {i for m in same for i in range(m.a, m.a + m.size)}
-    return (words[first].start(), words[last - 1].end(), [w for i, w in enumerate(known) if i not in there],
-            [words[i][0].lower() for i in range(first, last) if i not in kept])
-
-
-def identify(block: str) -> tuple | None:
-    """``start, end, license, saved, missing, added`` of the notice a block holds.
-
-    Templates are tried in order of the bytes they save, ties in order of
-    name; of those whose wording fits, the one with fewest differences wins."""
+    ids = {w: i for i, w in enumerate(known)}
+    text = np.array([ids.get(w, -1) for w in words])
+    at = np.arange(len(words) + 1)
+    # Row i: fewest differences between the template's first i words and words that end at each place.
+    rows = [np.zeros(len(words) + 1, np.int64)]
+    for w in known:
+        row = rows[-1] + 1
+        row[1:] = np.where(text == ids[w], rows[-1][:-1], row[1:])
+        rows.append(np.minimum.accumulate(row - at) + at)
+    fits = np.flatnonzero(rows[-1] <= MOST_DIFFERENT * len(known))
+    found = []
+    for ends in np.split(fits, np.flatnonzero(np.diff(fits) > 1) + 1) if len(fits) else []:
+        i, j = len(known), int(ends[np.argmin(rows[-1][ends])])
+        end, missing, added = j, [], []
+        while i:
+            if j and words[j - 1] == known[i - 1]:
+                i, j = i - 1, j - 1
+            elif rows[i][j] == rows[i - 1][j] + 1:
+                i -= 1
+                missing.append(known[i])
+            else:
+                j -= 1
+                added.append(words[j])
+        found.append((j, end, missing[::-1], added[::-1]))
+    return found
+
+
+def saved_bytes(name: str, raw: bytes, plain: int | None = None) -> int:
+    """How much shorter ``raw`` gets with the template as dictionary."""
     pack = _compressors()
-    raw = block.encode("utf-8", "surrogatepass")
-    plain = len(pack[None].compress(raw))
-    saved = sorted(((plain - len(pack[name].compress(raw)), name) for name in TEMPLATES), key=lambda s: (-s[0], s[1]))
-    best = None
-    for gain, name in saved:
-        if gain < max(LEAST_SAVED, saved[0][0] // 2):
-            break
-        start, end, missing, added = wording(name, block)
-        if len(missing) + len(added) <= MOST_DIFFERENT * len(_template_words(name)):
-            rank = (len(missing) + len(added), -len(_template_words(name)))
-            if best is None or rank < best[0]:
-                best = rank, (start, end, name, gain, missing, added)
-    return best[1] if best else None
+    return (len(pack[None].compress(raw)) if plain is None else plain) - len(pack[name].compress(raw))
+
+
+def notices(text: str) -> list[tuple]:
+    """``start, end, license, saved, missing, added`` of all notices in a text.
+
+    Where several templates fit the same words, the one that accounts for most
+    of them wins, less its differences; ties go to the one that saves more."""
+    found = []
+    for start, end in blocks(text):
+        block = text[start:end]
+        raw = block.encode("utf-8", "surrogatepass")
+        plain = len(_compressors()[None].compress(raw))
+        places = [w.span() for w in WORD.finditer(block)]
+        words = [block[a:b].lower() for a, b in places]
+        for name in TEMPLATES:
+            if saved_bytes(name, raw, plain) < LEAST_SAVED:
+                continue
+            for first, last, missing, added in wordings(name, words):
+                a, b = places[first][0], places[last - 1][1]
+                saved = saved_bytes(name, block[a:b].encode("utf-8", "surrogatepass"))
+                explained = len(_template_words(name)) - 2 * len(missing) - len(added)
+                found.append((-explained, -saved, (start + a, start + b, name, saved, missing, added)))
+    taken: list[tuple] = []
+    for *_, notice in sorted(found):
+        k = bisect(taken, notice)
+        if (not k or taken[k - 1][1] <= notice[0]) and (k == len(taken) or notice[1] <= taken[k][0]):
+            taken.insert(k, notice)
+    return taken
 
 
 def scan(docs: DataFrame) -> DataFrame:
@@ -135,9 +164,7 @@ def scan(docs: DataFrame) -> DataFrame:
         for b in batches:
             out = []
             for doc_id, text in zip(b["doc_id"], b["text"], strict=True):
-                for start, end in blocks(text):
-                    if found := identify(text[start:end]):
-                        out.append((doc_id, start + found[0], start + found[1], *found[2:]))
+                out += [(doc_id, *notice) for notice in notices(text)]
             if out:
                 yield tuple(zip(*out, strict=True))
 
