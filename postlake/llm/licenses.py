@@ -1,9 +1,10 @@
-"""Finds licence notices in text by conditional compression.
+"""Finds licence notices in text by their wording and conditional compression.
 
-Blocks of text around licence vocabulary are compressed once plainly and once
-with each template as a raw dictionary. Templates that shrink a block are lined
-up with it word by word, wherever they fit best, and the words missing from or
-added to the template decide and are reported. A block can hold many notices.
+Words around licence vocabulary are lined up with each template, wherever it
+fits best; the words missing from or added to the template decide and are
+reported. What was found is compressed once plainly and once with the template
+as a raw dictionary, which must make it shorter. Only the notice itself is
+compressed: in a longer text, what a short template saves is lost in the noise.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ TEMPLATES = {
                "rights to this work. CC0 1.0 Universal, public domain dedication.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-HINT = re.compile(r"(?i)licen[sc]e|redistribut|permission is hereby|copyright and related|public domain")
+HINT = re.compile(r"(?i)licen[sc]e|redistribut|permission\W+is\W+hereby|copyright\W+and\W+related|public\W+domain")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 # Share of wording that may differ from the template, and bytes it must save.
 MOST_DIFFERENT = 0.2
@@ -62,17 +63,21 @@ LEAST_SAVED = 4
 
 
 def blocks(text: str) -> list[tuple[int, int]]:
-    """Lines that hold licence vocabulary; in a very long line, the text as
-    far around a hint as the longest template reaches."""
-    reach = max(map(len, TEMPLATES.values()))
-    found: list[tuple[int, int]] = []
-    for hint in HINT.finditer(text):
-        if found and hint.start() < found[-1][1]:
-            continue
-        start = max(text.rfind("\n", max(0, hint.start() - reach), hint.start()) + 1, hint.start() - reach, 0)
-        end = text.find("\n", hint.end(), hint.end() + reach)
-        end = end if end >= 0 else min(len(text), hint.end() + reach)
-        found.append((max(start, found[-1][1] if found else 0), end))
+    """Text around licence vocabulary, over line breaks: on either side of a
+    hint as many words as the longest notice has. Hints that lie so close to
+    each other share a block; blocks can overlap, so none cuts a notice."""
+    hints = [h.start() for h in HINT.finditer(text)]
+    if not hints:
+        return []
+    reach = int((1 + MOST_DIFFERENT) * max(len(_template_words(name)) for name in TEMPLATES))
+    places = np.fromiter((p for w in WORD.finditer(text) for p in w.span()), np.int64).reshape(-1, 2)
+    at = np.maximum(np.searchsorted(places[:, 0], hints, "right") - 1, 0)
+    found, k = [], 0
+    while k < len(at):
+        after = int(np.searchsorted(at, at[k] + reach, "right"))
+        last = min(at[after - 1] + reach, len(places) - 1)
+        found.append((int(places[max(0, at[k] - reach), 0]), int(places[last, 1])))
+        k = after
     return found
 
 
@@ -121,10 +126,11 @@ def wordings(name: str, words: list[str]) -> list[tuple[int, int, list[str], lis
     return found
 
 
-def saved_bytes(name: str, raw: bytes, plain: int | None = None) -> int:
-    """How much shorter ``raw`` gets with the template as dictionary."""
+def saved_bytes(name: str, notice: str) -> int:
+    """How much shorter a notice gets with the template as dictionary."""
     pack = _compressors()
-    return (len(pack[None].compress(raw)) if plain is None else plain) - len(pack[name].compress(raw))
+    raw = notice.encode("utf-8", "surrogatepass")
+    return len(pack[None].compress(raw)) - len(pack[name].compress(raw))
 
 
 def notices(text: str) -> list[tuple]:
@@ -135,18 +141,15 @@ def notices(text: str) -> list[tuple]:
     found = []
     for start, end in blocks(text):
         block = text[start:end]
-        raw = block.encode("utf-8", "surrogatepass")
-        plain = len(_compressors()[None].compress(raw))
         places = [w.span() for w in WORD.finditer(block)]
         words = [block[a:b].lower() for a, b in places]
         for name in TEMPLATES:
-            if saved_bytes(name, raw, plain) < LEAST_SAVED:
-                continue
             for first, last, missing, added in wordings(name, words):
                 a, b = places[first][0], places[last - 1][1]
-                saved = saved_bytes(name, block[a:b].encode("utf-8", "surrogatepass"))
+                saved = saved_bytes(name, block[a:b])
                 explained = len(_template_words(name)) - 2 * len(missing) - len(added)
-                found.append((-explained, -saved, (start + a, start + b, name, saved, missing, added)))
+                if saved >= LEAST_SAVED:
+                    found.append((-explained, -saved, (start + a, start + b, name, saved, missing, added)))
     taken: list[tuple] = []
     for *_, notice in sorted(found):
         k = bisect(taken, notice)
