@@ -23,7 +23,7 @@ from postlake.llm.words import chains, words
 from postlake.runtime import materialize
 
 # Words in the longest run that is counted.
-ORDER = 2
+ORDER = 3
 DISCOUNT = 0.4
 # What a word that no other document has counts as.
 UNSEEN = 0.5

@@ -125,34 +125,47 @@ def test_repeats_in_odd_tables(spark):
     assert repeats.drop_repeats(table(spark, [])).count() == 0
 
 
-def scores_by_force(docs):
+def scores_by_force(docs, order):
     words = [split(t) for _, t in docs]
-    count = Counter(w for ws in words for w in ws) + Counter(p for ws in words for p in zip(ws, ws[1:]))
+    runs = [Counter(tuple(ws[i:i + n]) for n in range(1, order + 1) for i in range(len(ws) - n + 1)) for ws in words]
+    count = sum(runs, Counter())
     out = {}
-    for (i, _), ws in zip(docs, words):
-        own = Counter(ws) + Counter(zip(ws, ws[1:]))
+    for (i, _), ws, own in zip(docs, words, runs):
         total = 0.0
-        for k, w in enumerate(ws):
-            pair = (ws[k - 1], w) if k else None
-            if pair and count[pair] > own[pair]:
-                total += math.log((count[pair] - own[pair]) / (count[ws[k - 1]] - own[ws[k - 1]]))
-            else:
-                alone = max(0.5, count[w] - own[w]) / max(1, sum(map(len, words)) - len(ws))
-                total += math.log(alone * (0.4 if pair else 1))
+        for k in range(len(ws)):
+            longest = min(order, k + 1)
+            for n in range(longest, 0, -1):
+                run = tuple(ws[k - n + 1:k + 1])
+                others = count[run] - own[run]
+                if n == 1:
+                    chance = max(0.5, others) / max(1, sum(map(len, words)) - len(ws))
+                elif others:
+                    chance = others / (count[run[:-1]] - own[run[:-1]])
+                else:
+                    continue
+                total += math.log(chance * 0.4 ** (longest - n))
+                break
         out[i] = total
     return out
 
 
 @pytest.mark.parametrize("part_bytes", [8 << 20, 500])
-def test_backoff_scores(spark, part_bytes):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_backoff_scores(spark, part_bytes, order):
     rng = random.Random(2)
     docs = [(i, " ".join(rng.choices("a b c D e f g h".split(), k=rng.randint(0, 30)))) for i in range(80)] + [(90, None), (91, "unheard")]
-    found = {r.doc_id: r for r in backoff.score_documents(table(spark, docs), part_bytes=part_bytes).collect()}
-    for i, want in scores_by_force(docs).items():
+    found = {r.doc_id: r for r in backoff.score_documents(table(spark, docs), order, part_bytes).collect()}
+    for i, want in scores_by_force(docs, order).items():
         assert found[i].log_score == pytest.approx(want), i
     assert found[90].mean_score is None
 
 
+def test_common_pairs_in_a_new_order_score_lower(spark):
+    docs = [(i, "the cat sat" if i % 2 else "a cat ran") for i in range(10)] + [(10, "the cat ran")]
+    found = {r.doc_id: r.log_score for r in backoff.score_documents(table(spark, docs)).collect()}
+    assert found[10] < found[1] - 0.5
+
+
 def test_exact_vector_search(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, [float(x) for x in rng.normal(0, 0.2, 16).astype(np.float32)]) for i in range(0, 900, 3)]
