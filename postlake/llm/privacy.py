@@ -67,12 +67,19 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-# Where a candidate starts: a longer number, or the sign of an address.
-_SEED = re.compile(r"[0-9]{4}|@")
+_CUE = (r"\b(?:phone|tel|call|fax|mobile|account|iban|card|passport|ssn|id|user|login|mail|contact|"
+        r"token|key|password|secret|konto|cuenta|compte|tarjeta|carte|karte|telefon|tel[eé]fono)")
+_CUES = re.compile(rf"(?i){_CUE}\W{{0,4}}$")
+# Where a candidate starts, one line for each kind of word that a labeler can take for personal: numbers written
+# in groups, a longer number or the sign of an address, long hex or mixed-case words, and what follows a cue.
+_SEED = re.compile(
+    r"(?<!\w)[0-9]{2,4}(?:[-.)( ]++[0-9]{2,4}){2,}+(?!\w)"
+    r"|[0-9]{4}|@"
+    r"|(?<![A-Za-z0-9+/_-])(?:[0-9a-f]{24}|(?=[A-Za-z0-9+/_-]{20})(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z+/_-]*[0-9])"
+    rf"|(?i:{_CUE})\W{{1,4}}(?P<named>\w)")
 _CANDIDATE = re.compile(r"[\w@.+():/-]*+")
-_TRIM = ".,:;()/-"
-_CUES = re.compile(r"(?i)\b(?:phone|tel|call|fax|mobile|account|iban|card|passport|ssn|id|user|login|mail|contact|"
-                   r"token|key|password|secret|konto|cuenta|compte|tarjeta|carte|karte|telefon|tel[eé]fono)\W{0,4}$")
+_TRIM = ".,:;()/- "
+_GIVEN = re.compile(r"[:=]\W{0,3}$")
 _PUBLIC = re.compile(r"(?i)\b(?:isbn|version|page|chapter|year|since|no|fig|table|section|vol|http|https|www)\W{0,4}$")
 # Domains and number ranges that documents use for examples and dates.
 GAZETTEER = frozenset("example.com example.org localhost 127.0.0.1 0.0.0.0".split())
@@ -89,7 +96,8 @@ def _votes(word: str, before: str, near: bool) -> str:
         "-" if re.fullmatch(r"(1[5-9]|20)[0-9]{2}([-/.][0-9]{1,2}){0,2}", word) or word.lower() in GAZETTEER else "0",
         "+" if "@" in word and 0 < word.find("@") < len(word) - 1 else "-" if word.startswith("@") else "0",
         "+" if _CUES.search(before) else "-" if _PUBLIC.search(before) else "0",
-        "+" if near else "0"))
+        "+" if near else "0",
+        "-" if word.isalpha() and not _GIVEN.search(before) else "0"))
 
 
 def _shape(word: str, before: str) -> str:
@@ -98,6 +106,7 @@ def _shape(word: str, before: str) -> str:
     digits = len(_digits(word))
     return "|".join((f"len{min(6, len(word) // 6)}", f"digits{min(6, digits // 3)}", f"share{4 * digits // len(word)}",
                      "at" if "@" in word else "", "mixed" if re.search("[A-Za-z]", word) else "",
+                     ("given" if _GIVEN.search(before) else "prose") if word.isalpha() else "",
                      "split" if re.search(r"[0-9][-.)( ]+[0-9]", word) else "",
                      "cue" if _CUES.search(before) else "public" if _PUBLIC.search(before) else ""))
 
@@ -111,20 +120,24 @@ def candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int,
         near = any(abs(a - start) < 80 for a, _ in taken[max(0, i - 1):i] + taken[i + 1:i + 2])
         word, before = text[start:end], text[max(0, start - 24):start]
         found.append((start, end, _votes(word, before, near), _shape(word, before), True))
-    for seed in _SEED.finditer(text):
-        if seed.start() < past:
-            continue
-        start = seed.start()
+    while seed := _SEED.search(text, past):
+        start = seed.start("named") if seed["named"] else seed.start()
         while start > past and not text[start - 1].isspace() and text[start - 1] not in "\"'<>|,;=":
             start -= 1
-        end = past = max(seed.end(), _CANDIDATE.match(text, start).end())
+        end = _CANDIDATE.match(text, seed.end()).end()
+        while k < len(taken) and taken[k][1] <= start:
+            k += 1
+        if k < len(taken) and taken[k][0] < end:
+            if start >= taken[k][0] or not text[taken[k][0] - 1].isspace():
+                past = _CANDIDATE.match(text, min(end, taken[k][1])).end()
+                continue
+            end = taken[k][0]  # groups of digits that run into a known span
+        past = end
         while end > start and text[end - 1] in _TRIM:
             end -= 1
         while start < end and text[start] in _TRIM:
             start += 1
-        while k < len(taken) and taken[k][1] <= start:
-            k += 1
-        if end - start < 4 or k < len(taken) and taken[k][0] < end:
+        if end - start < 4:
             continue
         near = any(abs(a - start) < 80 for a, _ in taken[max(0, k - 1):k + 1])
         before = text[max(0, start - 24):start]
