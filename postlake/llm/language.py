@@ -124,15 +124,15 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> Model:
 
 def train(docs: DataFrame, usable: Column, lang_col: str = "lang", text_col: str = "text",
           per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
-    """Fit a model on about ``per_language`` documents of each language,
-    chosen by a hash of their text among the ``usable`` rows that have a
-    language and a text. Without any such row the model knows no language."""
+    """Fit a model on about ``per_language`` distinct texts of each language,
+    chosen by their hash among the ``usable`` rows that have a language and a
+    text; copies count once. Without any such row the model knows no language."""
     labelled = (docs.filter(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
                 .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")))
-    counts = labelled.groupBy("lang").count()
+    counts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
     chosen = (labelled.join(F.broadcast(counts), "lang")
               .filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(per_language * float(1 << 30)) / F.col("count"))
-              .select("lang", "text"))
+              .select("lang", "text").distinct())
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({"lang": [], "text": []}), *frames]).sort_values(["lang", "text"])
