@@ -21,10 +21,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents alike in their word shingles, the one with the smallest id.
-    Of rows that repeat an id and its text, one stays."""
-    groups = similar.group_similar(docs)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    Of rows that repeat an id and its text, one stays. Rows without an id go by
+    a hash of their text, above the ids in use, so known ids come first."""
+    unnamed = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    key = F.coalesce(docs["doc_id"], unnamed)
+    groups = similar.group_similar(docs.select(key.alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
+    return docs.join(kept, key == kept["kept"], "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

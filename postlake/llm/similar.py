@@ -214,8 +214,8 @@ def group_similar(docs: DataFrame, part_bytes: int = PART_BYTES, group_sets: int
 
     Texts with equal shingles are linked. Null and empty texts, and those
     without words, have no shingles and are linked with nothing. Repeated rows
-    stay, each with the group of its text. A null id counts as smaller than
-    all others and stays null. An empty table gives an empty result."""
+    stay, each with the group of its text. A null id stays null, and its group
+    goes by the smallest known one. An empty table gives an empty result."""
     docs = documents(docs)
     parts = parts_for(docs, part_bytes)
     met = materialize(_meetings(docs, parts))
@@ -259,8 +259,8 @@ def group_similar(docs: DataFrame, part_bytes: int = PART_BYTES, group_sets: int
     roots = components(found)
     named = rows.join(roots, rows["name"] == roots["node"], "left").select(
         "doc_id", "size", F.when(F.col("size") > 0, F.coalesce("root", "name")).alias("root"))
-    least = named.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     known = F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id"))
+    least = named.filter("root is not null").groupBy("root").agg(F.min(known).alias("least"))
     return named.join(least, "root", "left").select(
         known.alias("doc_id"), F.col("size").alias("n_shingles"),
-        F.coalesce(F.when(F.col("least") > -(1 << 63), F.col("least")), known).alias("component_id"))
+        F.coalesce("least", known).alias("component_id"))

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from postlake.llm import backoff, graph, maxscore, repeats, similar
 
 SCHEMA = "doc_id long, text string, name string, part int, home double"
@@ -81,6 +82,16 @@ def test_groups_of_odd_tables(spark):
     assert similar.group_similar(table(spark, [])).count() == 0
 
 
+def test_copies_without_an_id_keep_their_group(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    other = " ".join(f"v{i}" for i in range(60))
+    docs = table(spark, [(8, text), (None, text), (4, text + " end"), (None, other), (None, other + " end"), (6, "alone")])
+    found = Counter((r.doc_id, r.component_id) for r in similar.group_similar(docs).collect())
+    assert found == Counter([(8, 4), (None, 4), (4, 4), (None, None), (None, None), (6, 6)])
+    kept = [(r.doc_id, r.text[:2]) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert Counter(kept) == Counter([(4, "w0"), (None, "v0"), (6, "al")])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in graph.components(links).collect()}
