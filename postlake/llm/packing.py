@@ -10,8 +10,6 @@ one, through a shuffle.
 
 from __future__ import annotations
 
-import base64
-import functools
 import zlib
 from collections.abc import Iterator
 
@@ -21,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.common import documents, map_rows
+from postlake.llm.tokens import byte_vocabulary
 from postlake.runtime import materialize
 
 CAPACITY = 2048
@@ -29,19 +28,6 @@ ISLANDS = 2
 EPOCHS = 2
 POPULATION = 4
 CHILDREN = 10
-# How the vocabulary splits a text before merging bytes (from its description).
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@functools.lru_cache(maxsize=1)
-def byte_bpe(rank_file: str):
-    """The byte-level vocabulary whose ranks are in ``rank_file``."""
-    import tiktoken
-
-    with open(rank_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks,
-                             special_tokens={"<|endoftext|>": len(ranks)})
 
 
 def cut(docs: DataFrame, rank_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -50,12 +36,11 @@ def cut(docs: DataFrame, rank_file: str, capacity: int = CAPACITY, end_id: int =
     ``doc_id, piece, start, length, ids_crc32``. Null and empty texts give one
     piece that holds the end id alone."""
     def rows(batches: Iterator[dict]):
-        vocabulary = byte_bpe(rank_file)
-        end = np.array([end_id], "<u4")
+        vocabulary = byte_vocabulary(rank_file)
         for b in batches:
             out = []
             for doc_id, text in zip(b["doc_id"], b["text"], strict=True):
-                ids = np.concatenate([vocabulary.encode_to_numpy(text, allowed_special="all"), end]).astype("<u4")
+                ids = vocabulary.encode(text, end_id)
                 starts = [*range(-(-len(ids) % capacity), len(ids), capacity)]
                 for k, start in enumerate(starts):
                     part = ids[max(0, start):start + capacity]
@@ -177,7 +162,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, region_pieces: int = REGIO
     empty table gives an empty result."""
     pieces = materialize(pieces)
     regions = max(1, round(pieces.count() / region_pieces))
-    dealt = pieces.withColumn("region", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(regions)).cast("int"))
+    # By place, not by content: copies of a row would all meet in one region.
+    dealt = pieces.withColumn("region", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(regions)).cast("int"))
 
     def settle(rows: pd.DataFrame) -> pd.DataFrame:
         lengths = np.sort(rows["length"].to_numpy())[::-1].astype("<i4").tobytes()

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import (backoff, fingerprints, language, licenses, maxscore, packing, pieces, privacy, repeats,
-                          similar)
+from postlake.llm import (backoff, fingerprints, infilling, language, licenses, maxscore, packing, pieces, privacy, repeats,
+                          similar, token_store, whitening)
 from postlake.llm.common import read_table, tokenizer_file
+from postlake.runtime import new_work_dir
 
 
 def compare_edited_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,3 +63,22 @@ def remove_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of similar documents that every document belongs to."""
     return similar.group_similar(read_table(spark, sf_dir, "documents"))
+
+
+def rearrange_for_infilling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and restored."""
+    filled = infilling.fill_in_middle(read_table(spark, sf_dir, "documents"))
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                         F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def whiten_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 16 strongest whitened components of every vector."""
+    return whitening.whiten(whitening.quantize(read_table(spark, sf_dir, "embeddings")))
+
+
+def store_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and read them back."""
+    path = new_work_dir(spark, "token-ids")
+    token_store.write(read_table(spark, sf_dir, "documents"), path, tokenizer_file("byte_bpe_50k.tiktoken"), end_id=2)
+    return token_store.read(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
