@@ -48,10 +48,12 @@ def _width(size: int) -> str:
 def train_dictionary(docs: DataFrame, rank_file: str, end_id: int) -> bytes:
     """A dictionary for the id arrays of short documents; empty when there are
     too few to learn from."""
-    short = docs.where(F.octet_length("text").between(1, SAMPLE_BYTES))
-    chosen = short.select("text").distinct().orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS).toLocalIterator()
+    short = docs.where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("text", F.xxhash64("text").alias("hash"))
+    # Copies count once; only hashes travel until the sample is chosen.
+    chosen = F.broadcast(short.select("hash").distinct().orderBy("hash").limit(SAMPLE_DOCS))
+    texts = short.join(chosen, "hash", "left_semi").groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").collect()
     vocabulary = byte_vocabulary(rank_file)
-    arrays = [vocabulary.encode(r.text, end_id).astype(_width(vocabulary.size)).tobytes() for r in chosen]
+    arrays = [vocabulary.encode(r.text, end_id).astype(_width(vocabulary.size)).tobytes() for r in texts]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
