@@ -9,11 +9,10 @@ locally; the rows times the whitening matrix are the result.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,10 +39,23 @@ def quantize(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embe
     return kept.select("vec_id", F.transform(padded, lambda c: F.floor(c * scale) + shift).alias("x"))
 
 
-def _matrix(rows: DataFrame, values: str, width: int) -> BlockMatrix:
-    """Rows (numbered from 1 in ``row``) as blocks; missing numbers are zeros."""
-    vectors = rows.select((F.col("row") - 1).alias("index"), array_to_vector(values).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector")).toBlockMatrix(ROWS_PER_BLOCK, width)
+def _matrix(rows: DataFrame, values: str, width: int, numbers: int) -> BlockMatrix:
+    """Rows, numbered up to ``numbers`` from 1 in ``row``, as blocks. Missing
+    numbers are rows of zeros."""
+    place = F.col("row") - 1
+    held = (rows.groupBy(F.floor(place / ROWS_PER_BLOCK).cast("int").alias("block"))
+            .agg(F.collect_list(F.struct((place % ROWS_PER_BLOCK).cast("int"), F.col(values))).alias("held")))
+    height = ROWS_PER_BLOCK
+
+    def block(group):
+        matrix = np.zeros((height, width))
+        at, vectors = zip(*group.held, strict=True)
+        matrix[list(at)] = vectors
+        return (group.block, 0), Matrices.dense(height, width, matrix.ravel(order="F"))
+
+    blocks = -(-numbers // height)
+    # Each multiplication reads the blocks more than once.
+    return BlockMatrix(held.rdd.map(block), height, width, blocks * height, width).cache()
 
 
 def _scatter(matrix: BlockMatrix) -> np.ndarray:
@@ -77,7 +89,7 @@ def whiten(vectors: DataFrame, components: int = 16) -> DataFrame:
     empty one, gives no rows. Repeated rows come out alike."""
     rows = assign_ids(vectors, ["vec_id"], name="row")
     fit = materialize(rows.groupBy("x").agg(F.min("row").alias("row")))
-    n = fit.count()
+    n, numbers = fit.count(), rows.count()
     # One number for each dimension.
     sums = [r[1] for r in sorted(fit.select(F.posexplode("x")).groupBy("pos").agg(F.sum("col")).collect())]
     width = len(sums)
@@ -89,7 +101,7 @@ def whiten(vectors: DataFrame, components: int = 16) -> DataFrame:
 
     eigenvalues, whitening = np.empty(0), np.empty((width, 0))
     if width:
-        covariance = _scatter(_matrix(centred(fit), "centred", width)) / n
+        covariance = _scatter(_matrix(centred(fit), "centred", width, numbers)) / n
         eigenvalues, directions = np.linalg.eigh(covariance)
         order = np.argsort(-eigenvalues)
         order = order[eigenvalues[order] > max(0.0, eigenvalues.max() * LEAST_EIGENVALUE)][:components]
@@ -98,10 +110,10 @@ def whiten(vectors: DataFrame, components: int = 16) -> DataFrame:
         return vectors.sparkSession.createDataFrame([], _RESULT)
 
     placed = centred(rows, "vec_id")
-    whitened = materialize(_project(vectors.sparkSession, _matrix(placed, "centred", width), whitening))
+    whitened = materialize(_project(vectors.sparkSession, _matrix(placed, "centred", width, numbers), whitening))
     chosen = whitened.join(fit.select("row"), "row", "left_semi")
     means = np.array([r[1] for r in sorted(chosen.select(F.posexplode("values")).groupBy("pos").agg(F.avg("col")).collect())])
-    result = _scatter(_matrix(chosen, "values", len(eigenvalues))) / n - np.outer(means, means)
+    result = _scatter(_matrix(chosen, "values", len(eigenvalues), numbers)) / n - np.outer(means, means)
     error = float(np.abs(result - np.eye(len(eigenvalues))).max())
 
     square = F.aggregate("off", F.lit(0).cast("decimal(38,0)"),
