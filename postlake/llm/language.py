@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import pickle
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.llm.common import documents, map_rows
+from postlake.runtime import broadcast_if_small
 
 ROWS = 1 << 16
 WIDTH = 16
@@ -32,7 +32,10 @@ RATE = 0.5
 # Share of known-good documents that rejection may cost at most.
 LOST = 0.001
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 @functools.lru_cache(maxsize=1)
@@ -75,7 +78,7 @@ class Model:
     def predict(self, text: str) -> tuple[str, float, bool]:
         """Language, calibrated score, and whether the text is rejected. Texts
         without a letter are undetermined and rejected."""
-        if not self.languages or not LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, True
         p = self.scores(text)
         best = int(p.argmax())
@@ -87,7 +90,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 0) -> Model:
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     known = [(np.unique(features(t), return_counts=True), languages.index(label))
-             for t, label in zip(texts, labels, strict=True) if LETTER.search(t)]
+             for t, label in zip(texts, labels, strict=True) if has_letter(t)]
     order = rng.permutation(len(known))
     held, train = order[:len(known) // 5], order[len(known) // 5:]
     embeddings = rng.normal(0, 1 / WIDTH, (ROWS, WIDTH)).astype(np.float32)
@@ -130,7 +133,7 @@ def train(docs: DataFrame, usable: Column, lang_col: str = "lang", text_col: str
     labelled = (docs.filter(usable & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
                 .select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text")))
     counts = labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count()
-    chosen = (labelled.join(F.broadcast(counts), "lang")
+    chosen = (labelled.join(broadcast_if_small(counts), "lang")
               .filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < F.lit(per_language * float(1 << 30)) / F.col("count"))
               .select("lang", "text").distinct())
 
@@ -144,7 +147,9 @@ def train(docs: DataFrame, usable: Column, lang_col: str = "lang", text_col: str
 
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` of every document, by its whole
-    text alone. Null texts and texts without a letter are undetermined."""
+    text alone. Null texts and texts without a letter are undetermined;
+    numeric signs such as fractions are no letters. An empty table gives an
+    empty result."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches: Iterator[dict]):

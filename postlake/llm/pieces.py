@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
+import sys
 from array import array
 from collections.abc import Iterator
 
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame
 
 from postlake.llm.common import documents, map_rows
 
-# Words a worker's table keeps; words met beyond that are segmented for each batch.
-TABLE_WORDS = 500_000
+# A worker's table starts anew beyond this size. Longer words, such as passages
+# of scripts without blanks, hardly recur and are not kept after their batch.
+TABLE_BYTES = 128 << 20
+LONG_WORD = 64
 MARK = "▁"
 MARKED_WORD = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 
@@ -40,6 +43,7 @@ class WordTable:
                         and not any(MARK in p.lstrip(MARK) for p in pieces))
         self.begin, self.end = (array("I", [i]).tobytes() for i in (self.model.bos_id(), self.model.eos_id()))
         self.table: dict[str, bytes] = {}
+        self.held = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers, with begin and end ids."""
@@ -48,13 +52,18 @@ class WordTable:
         words = [MARKED_WORD.findall(" " + t) if t else [] for t in texts]
         table = self.table
         new = list({w for ws in words for w in ws if w not in table})
-        if len(table) + len(new) > TABLE_WORDS:
-            table = {w: table[w] for ws in words for w in ws if w in table}
-            self.table = table
         # The model puts a marker before what it is given, so the first one is left out.
         for word, ids in zip(new, self.model.encode([w[1:] for w in new], num_threads=1), strict=True):
             table[word] = array("I", ids if len(word) > 1 else [self.model.piece_to_id(MARK)]).tobytes()
-        return [self.begin + b"".join(map(table.__getitem__, ws)) + self.end for ws in words]
+        out = [self.begin + b"".join(map(table.__getitem__, ws)) + self.end for ws in words]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del table[word]
+            else:
+                self.held += sys.getsizeof(word) + sys.getsizeof(table[word])
+        if self.held > TABLE_BYTES:
+            self.table, self.held = {}, 0
+        return out
 
     def decode(self, ids: list[bytes]) -> list[str]:
         return [self.model.decode(np.frombuffer(i, "<u4").tolist()) for i in ids]
