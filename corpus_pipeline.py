@@ -26,8 +26,10 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     unnamed = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     key = F.coalesce(docs["doc_id"], unnamed)
     groups = similar.group_similar(docs.select(key.alias("doc_id"), "text"))
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(kept, key == kept["kept"], "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    # Texts are dealt by the key once: the join and the removal of repeats share it.
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), F.sha2("text", 256).alias("digest"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key", "digest"]).select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
