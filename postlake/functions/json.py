@@ -14,23 +14,32 @@ from pyspark.sql import functions as F
 
 # Variant types of text, flags and whole numbers as they stand in the JSON. A
 # number with a fraction of zeros turns into a short decimal without one.
-EXACT_TYPES = r"^(STRING|BOOLEAN|BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
+PLAIN_TYPES = ["STRING", "BOOLEAN", "BIGINT"]
+LONG_WHOLE_NUMBER = r"^DECIMAL\((19|[23][0-9]),0\)\z"
 
 
 def parse_payload(payload: Column | str) -> Column:
     """VARIANT of a JSON text; NULL when it does not parse or repeats a key.
 
     The parser stops after the first value, so the text is read as the first
-    element of an array whose only other element marks the end."""
-    framed = F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(',"end"]')))
+    element of an array that ends with the text's own hash. No text can close
+    the array itself and still end in its hash."""
+    seal = F.xxhash64(_col(payload)).cast("string")
+    framed = F.struct(F.try_parse_json(F.concat(F.lit("["), _col(payload), F.lit(',"'), seal, F.lit('"]'))).alias("doc"),
+                      seal.alias("seal"))
 
     def first(a: Column) -> Column:
-        whole = (F.try_variant_get(a, "$[1]", "string") == F.lit("end")) & F.try_variant_get(a, "$[2]", "variant").isNull()
-        return F.when(whole, F.try_variant_get(a, "$[0]", "variant"))
+        whole = (F.try_variant_get(a["doc"], "$[1]", "string") == a["seal"]) & F.try_variant_get(a["doc"], "$[2]", "variant").isNull()
+        return F.when(whole, F.try_variant_get(a["doc"], "$[0]", "variant"))
 
     return F.get(F.transform(F.array(framed), first), F.lit(0))
 
 
+def has_exact_text(t: Column) -> Column:
+    """Whether a value of variant type ``t`` is text, a flag or a whole number."""
+    return t.isin(*PLAIN_TYPES) | t.rlike(LONG_WHOLE_NUMBER)
+
+
 def node(v: Column | str, path: str) -> Column:
     """The VARIANT found at ``path``; NULL when absent."""
     return F.try_variant_get(_col(v), path, "variant")
@@ -55,14 +64,17 @@ def text_at(v: Column | str, path: str) -> Column:
 def exact_text(v: Column | str, path: str) -> Column:
     """Text of the string, flag or whole number at ``path``; NULL for numbers
     written with a fraction or an exponent, objects and arrays."""
-    return F.when(node_type(v, path).rlike(EXACT_TYPES), text_at(v, path))
+    return F.when(has_exact_text(node_type(v, path)), text_at(v, path))
 
 
-def json_scalar(v: Column | str, path: str) -> Column:
+def json_scalar(v: Column | str, path: str, payload: Column | str) -> Column:
     """``JSON_VALUE``: the scalar at ``path`` as text; NULL when missing, JSON
-    null, an object or an array."""
+    null, an object or an array. ``payload`` is the text that ``v`` was parsed
+    from: numbers with a fraction or an exponent are read from it, since a parsed
+    ``1.0`` is a plain 1."""
     t = node_type(v, path)
-    return F.when(is_scalar_type(t), text_at(v, path))
+    return (F.when(has_exact_text(t), text_at(v, path))
+            .when(is_scalar_type(t), F.get_json_object(_col(payload), path)))
 
 
 def string_at(v: Column | str, path: str) -> Column:
@@ -82,29 +94,9 @@ def is_object(v: Column | str) -> Column:
     return F.coalesce(F.schema_of_variant(_col(v)).startswith("OBJECT"), F.lit(False))
 
 
-def variant_array(v: Column | str, path: str) -> Column:
-    """Elements at ``path`` as ``array<variant>``; empty when the value is
-    missing, null or not an array."""
-    return F.coalesce(
-        F.try_variant_get(_col(v), path, "array<variant>"),
-        F.array().cast("array<variant>"),
-    )
-
-
-def string_elements(arr: Column) -> Column:
-    """The string elements of an ``array<variant>``, in order."""
-    return F.filter(
-        F.transform(arr, lambda e: F.when(F.schema_of_variant(e) == F.lit("STRING"),
-                                          F.variant_get(e, "$", "string"))),
-        lambda x: x.isNotNull(),
-    )
-
-
-def non_string_count(arr: Column) -> Column:
-    """How many elements of an ``array<variant>`` are not strings (nulls,
-    numbers, objects...)."""
-    return F.size(F.filter(arr, lambda e: F.coalesce(F.schema_of_variant(e), F.lit("VOID"))
-                           != F.lit("STRING")))
+def string_of(v: Column) -> Column:
+    """The text of a variant that is a JSON string, else NULL."""
+    return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.try_variant_get(v, "$", "string"))
 
 
 def _col(c: Column | str) -> Column:

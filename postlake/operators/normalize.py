@@ -22,22 +22,32 @@ from postlake.functions.convert import (
     ts_literal,
 )
 
-# Payload paths whose present values must convert for a row to be valid,
-# with the flattened column each one feeds.
-CHECKED_PATHS = [
-    ("$.id_str", "post_id"),
-    ("$.created_at", "created_at"),
-    ("$.retweet_count", "repost_count"),
-    ("$.favorite_count", "favorite_count"),
-    ("$.contains_video", "has_video"),
-    ("$.contains_photo", "has_image"),
-    ("$.quoted_status_id_str", "quoted_post_id"),
-    ("$.in_reply_to_user_id", "reply_to_user_id"),
-    ("$.user.id_str", "user_id"),
-    ("$.user.verified", "verified"),
-    ("$.text", "text"),
-    ("$.user.name", "user_name"),
+# How each field of a payload is read, with the flattened column it feeds. A
+# present value that does not convert makes the row invalid, except where noted.
+FIELDS = [
+    ("$.id_str", "post_id", "id"),
+    ("$.created_at", "created_at", "time"),
+    ("$.retweet_count", "repost_count", "count"),
+    ("$.favorite_count", "favorite_count", "count"),
+    ("$.contains_video", "has_video", "flag"),
+    ("$.contains_photo", "has_image", "flag"),
+    ("$.quoted_status_id_str", "quoted_post_id", "id"),
+    ("$.in_reply_to_user_id", "reply_to_user_id", "id"),
+    ("$.user.id_str", "user_id", "id"),
+    ("$.user.verified", "verified", "flag"),
+    ("$.text", "text", "text"),
+    ("$.user.name", "user_name", "text"),
+    ("$.user.screen_name", "screen_name", "text"),
+    ("$.user.profile_image_url", "profile_image_url", "text"),
 ]
+UNCHECKED = ["screen_name", "profile_image_url"]
+CONVERT = {"id": to_id, "time": parse_created_at, "count": to_count, "flag": to_flag}
+# All values that flattening reads, located in one pass over the payload.
+LAYOUT = ("struct<id_str variant, created_at variant, retweet_count variant, favorite_count variant, contains_video variant, "
+          "contains_photo variant, quoted_status_id_str variant, in_reply_to_user_id variant, text variant, "
+          "user struct<id_str variant, verified variant, name variant, screen_name variant, profile_image_url variant>, "
+          "entities struct<hashtags array<variant>, symbols array<variant>, user_mentions array<struct<id_str variant>>, "
+          "urls array<struct<url string, expanded_url string>>>>")
 
 FLAT_COLUMNS = [
     "staging_id", "valid", "post_id", "created_at", "text", "repost_count",
@@ -46,8 +56,7 @@ FLAT_COLUMNS = [
     "hashtags", "symbols", "mentions", "urls",
 ]
 
-# Extra columns the loader needs to route child rejects.
-FLAT_EXTRA = ["bad_hashtags", "bad_symbols", "failed_paths"]
+ENTITIES = ["hashtags", "symbols", "mentions", "urls"]
 
 # What deduplicating authors and projecting posts read besides the two keys.
 AUTHOR_COLUMNS = ["user_id", "user_name", "screen_name", "profile_image_url", "verified"]
@@ -62,28 +71,12 @@ def pending_rows(staging: DataFrame) -> DataFrame:
     return staging.where(F.col("processed_at").isNull())
 
 
-def _converted(v: Column) -> dict[str, Column]:
-    return {
-        "post_id": to_id(J.exact_text(v, "$.id_str")),
-        "created_at": parse_created_at(J.text_at(v, "$.created_at")),
-        "text": J.string_at(v, "$.text"),
-        "repost_count": to_count(J.exact_text(v, "$.retweet_count")),
-        "favorite_count": to_count(J.exact_text(v, "$.favorite_count")),
-        "has_video": to_flag(J.exact_text(v, "$.contains_video")),
-        "has_image": to_flag(J.exact_text(v, "$.contains_photo")),
-        "quoted_post_id": to_id(J.exact_text(v, "$.quoted_status_id_str")),
-        "reply_to_user_id": to_id(J.exact_text(v, "$.in_reply_to_user_id")),
-        "user_id": to_id(J.exact_text(v, "$.user.id_str")),
-        "user_name": J.string_at(v, "$.user.name"),
-        "screen_name": J.string_at(v, "$.user.screen_name"),
-        "profile_image_url": J.string_at(v, "$.user.profile_image_url"),
-        "verified": to_flag(J.exact_text(v, "$.user.verified")),
-    }
-
-
-def _present(v: Column, path: str) -> Column:
-    n = J.node(v, path)
-    return n.isNotNull() & ~F.is_variant_null(n)
+def _converted(value: Column, kind: str) -> Column:
+    """One located value as the column type that ``kind`` asks for."""
+    if kind == "text":
+        return J.string_of(value)
+    text = F.try_variant_get(value, "$", "string")
+    return CONVERT[kind](text if kind == "time" else F.when(J.has_exact_text(F.schema_of_variant(value)), text))
 
 
 def flatten_wide(rows: DataFrame, keep: list[str] | None = None,
@@ -95,46 +88,52 @@ def flatten_wide(rows: DataFrame, keep: list[str] | None = None,
     always is).  ``doc_check`` adds ``is_object``: whether the payload parsed
     to a JSON object."""
     keep = [c for c in (keep or []) if c != "staging_id"]
-    # Both steps run inside a generator (inline of a one-element array): a
+
+    # Each step runs inside a generator (inline of a one-element array): a
     # later filter on the flattened columns cannot be pushed below it, so the
-    # payload is parsed and converted exactly once per row.
-    parsed = rows.select(
-        "staging_id", *keep,
-        F.inline(F.array(F.struct(J.parse_payload("payload").alias("_v")))))
-    v = F.col("_v")
-    conv = _converted(v)
-    failed = F.array_compact(F.array(*[
-        F.when(_present(v, path) & conv[col].isNull(), F.lit(path)) for path, col in CHECKED_PATHS
-    ]))
-    tags = J.variant_array(v, "$.entities.hashtags")
-    syms = J.variant_array(v, "$.entities.symbols")
-    mentions = F.transform(J.variant_array(v, "$.entities.user_mentions"),
-                           lambda e: J.exact_text(e, "$.id_str"))
-    urls = F.transform(J.variant_array(v, "$.entities.urls"),
-                       lambda e: F.struct(F.try_variant_get(e, "$.url", "string").alias("url"),
-                                          F.try_variant_get(e, "$.expanded_url", "string")
-                                          .alias("expanded_url")))
-    fields = [
-        F.col("staging_id"), *[F.col(c) for c in keep],
-        v.isNotNull().alias("_parsed"),
-        *[c.alias(name) for name, c in conv.items()],
-        J.string_elements(tags).alias("hashtags"),
-        J.string_elements(syms).alias("symbols"),
-        mentions.alias("mentions"),
-        urls.alias("urls"),
-        J.non_string_count(tags).alias("bad_hashtags"),
-        J.non_string_count(syms).alias("bad_symbols"),
-        failed.alias("failed_paths"),
-        *([J.is_object(v).alias("is_object")] if doc_check else []),
-    ]
-    step = parsed.select(F.inline(F.array(F.struct(*fields))))
-    valid = F.col("_parsed") & (F.size("failed_paths") == 0)
+    # payload is parsed and each field converted exactly once per row.
+    def step(df: DataFrame, *fields: Column) -> DataFrame:
+        return df.select("staging_id", *keep, F.inline(F.array(F.struct(*fields))))
+
+    parsed = step(rows, J.parse_payload("payload").alias("_v"))
+    located = step(parsed, F.col("_v").isNotNull().alias("_parsed"), F.try_variant_get("_v", "$", LAYOUT).alias("_at"),
+                   *([J.is_object("_v").alias("is_object")] if doc_check else []))
+
+    def value(path: str) -> Column:
+        return F.col("_at" + path[1:])
+
+    def present(path: str) -> Column:
+        return value(path).isNotNull() & ~F.is_variant_null(value(path))
+
+    def elements(path: str) -> Column:
+        return F.coalesce(value(path), F.array())
+
+    def exact(e: Column) -> Column:
+        return F.when(J.has_exact_text(F.schema_of_variant(e)), F.try_variant_get(e, "$", "string"))
+
+    checked = [(path, name) for path, name, _ in FIELDS if name not in UNCHECKED]
+    flat = step(
+        located, F.col("_parsed"),
+        *[_converted(value(path), kind).alias(name) for path, name, kind in FIELDS],
+        *[present(path).alias(f"_has_{name}") for path, name in checked],
+        F.transform(elements("$.entities.hashtags"), J.string_of).alias("_tags"),
+        F.transform(elements("$.entities.symbols"), J.string_of).alias("_symbols"),
+        F.transform(elements("$.entities.user_mentions"), lambda e: exact(e["id_str"])).alias("mentions"),
+        elements("$.entities.urls").alias("urls"),
+        *([F.col("is_object")] if doc_check else []))
+    failed = [(path, F.col(f"_has_{name}") & F.col(name).isNull()) for path, name in checked]
+    valid = F.col("_parsed")
     for c in REQUIRED:
         valid = valid & F.col(c).isNotNull()
-    return step.select(
+    for _, fails in failed:
+        valid = valid & ~fails
+    return flat.select(
         "staging_id", *keep, valid.alias("valid"),
-        *[c for c in FLAT_COLUMNS if c not in ("staging_id", "valid")],
-        *FLAT_EXTRA,
+        *[c for c in FLAT_COLUMNS if c not in ["staging_id", "valid", *ENTITIES]],
+        F.array_compact("_tags").alias("hashtags"), F.array_compact("_symbols").alias("symbols"), "mentions", "urls",
+        (F.size("_tags") - F.size(F.array_compact("_tags"))).alias("bad_hashtags"),
+        (F.size("_symbols") - F.size(F.array_compact("_symbols"))).alias("bad_symbols"),
+        F.array_compact(F.array(*[F.when(fails, F.lit(path)) for path, fails in failed])).alias("failed_paths"),
         *(["is_object"] if doc_check else []),
     )
 

@@ -89,7 +89,7 @@ def union_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _raw(spark, tables_dir, path):
     st = staging(spark, tables_dir)
-    return st.select("staging_id", J.json_scalar(J.parse_payload("payload"), path).alias("raw"))
+    return st.select("staging_id", J.json_scalar(J.parse_payload("payload"), path, "payload").alias("raw"))
 
 
 def json_scalar(spark: SparkSession, tables_dir: str, path: str = "$.retweet_count") -> DataFrame:

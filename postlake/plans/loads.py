@@ -135,7 +135,7 @@ def append_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFr
     land_records(store, recs, ["run_id", "shard", "page_no", "position"], now)
     st = store.scan_staging()
     return st.select("staging_id",
-                     J.json_scalar(J.parse_payload("payload"), "$.id_str").alias("post_id_text"),
+                     J.json_scalar(J.parse_payload("payload"), "$.id_str", "payload").alias("post_id_text"),
                      "ingested_at", "processed_at")
 
 

@@ -50,8 +50,9 @@ def test_cursor_max_id(spark):
 def test_json_scalar_and_fragment(spark):
     docs = ['{"a": 12, "b": "12", "c": {"x": 1}, "d": [1], "e": null, "f": true}', "{bad"]
     df = spark.createDataFrame([(d,) for d in docs], "p string").select(
+        "p",
         J.parse_payload("p").alias("v"))
-    rows = df.select(*[J.json_scalar("v", f"$.{k}").alias(k) for k in "abcdefg"]).collect()
+    rows = df.select(*[J.json_scalar("v", f"$.{k}", "p").alias(k) for k in "abcdefg"]).collect()
     assert list(rows[0]) == ["12", "12", None, None, None, "true", None]
     assert list(rows[1]) == [None] * 7
     frag = df.select(J.json_fragment("v", "$.c").alias("c"), J.json_fragment("v", "$.a").alias("a"),
@@ -75,8 +76,15 @@ def test_line_ends_and_letters_outside_ascii(spark):
 
 def test_only_one_complete_object_parses(spark):
     texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} more', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}]', '{"a":1},"end"',
-             '{"a":1,"a":2}', '{bad', '', None]
-    assert one(spark, texts, lambda c: J.is_object(J.parse_payload(c))) == [True, True] + [False] * 9
+             '{"a":1},"end"]', '{"a":1},"end"] more', '{"a":1,"a":2}', '{bad', '', None]
+    assert one(spark, texts, lambda c: J.is_object(J.parse_payload(c))) == [True, True] + [False] * 11
+
+
+def test_scalars_keep_fractions_of_zeros(spark):
+    texts = ['{"a":1.0}', '{"a":0.0}', '{"a":2.5}', '{"a":1}', '{"a":"1.0"}']
+    raw = one(spark, texts, lambda c: J.json_scalar(J.parse_payload(c), "$.a", c))
+    assert raw == ["1.0", "0.0", "2.5", "1", "1.0"]
+    assert one(spark, raw, C.to_flag) == [None, None, None, True, None]
 
 
 def test_numbers_are_taken_as_written(spark):
