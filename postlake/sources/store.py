@@ -10,11 +10,22 @@ Parquet tables accept neither UPDATE nor MERGE, so the store is append-only:
 * ``rejects`` keeps refused rows with a reason.
 * the five targets only ever receive new keys.
 
+Jobs that must replace rows (a reset, a refresh, a compaction) write new files
+and then switch to them all at once, by one row file added to ``versions``. That
+table lists, for each version, where every table's rows lie. Files are never
+changed or removed, so a reader that began earlier finishes on the version it
+opened, and a job that stops half-way leaves the old one in place.
+
 One writer per store is assumed; readers may see a load in progress.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import re
+import uuid
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +49,20 @@ def post_key(payload_col: str = "payload"):
     return to_id(J.exact_text(J.parse_payload(payload_col), "$.id_str"))
 
 
+VERSIONS = "version long, table_name string, part string, path string"
+
+
+@dataclasses.dataclass(frozen=True)
+class Content:
+    """Where a table's rows lie: the ``folder`` that takes appends, single
+    ``files`` kept from earlier folders, and ``base`` files of the folder that the
+    store is layered over (None: all of them)."""
+
+    folder: str
+    files: tuple[str, ...] = ()
+    base: tuple[str, ...] | None = None
+
+
 class Store:
     """A folder of Parquet tables named ``<root>/<table>.parquet``.
 
@@ -51,8 +76,49 @@ class Store:
         self.root = root.rstrip("/")
         self.base_dir = base_dir
 
+        self._contents: dict[str, Content] | None = None
+        self._version = 0
+
+    def contents(self) -> dict[str, Content]:
+        """The version that this object reads, opened on first use."""
+        if self._contents is None:
+            found: dict[str, dict[str, list[str]]] = {}
+            try:
+                listed = self.spark.read.schema(VERSIONS).parquet(table_path(self.root, "versions"))
+                self._version = listed.agg(F.max("version")).first()[0] or 0
+                for r in listed.where(F.col("version") == self._version).collect():
+                    found.setdefault(r.table_name, {}).setdefault(r.part, []).append(r.path)
+            except AnalysisException:  # never switched
+                pass
+            self._contents = {name: Content(parts["folder"][0], tuple(parts.get("file", ())),
+                                            None if "all base" in parts else tuple(parts.get("base", ())))
+                              for name, parts in found.items()}
+        return self._contents
+
+    def content(self, name: str) -> Content:
+        return self.contents().get(name, Content(table_path(self.root, name)))
+
+    def switch(self, new: dict[str, Content]) -> None:
+        """Make ``new`` the content of its tables, all at once; other tables
+        stay as they are."""
+        contents = {name: self.content(name) for name in STORE_SCHEMAS} | new
+        rows = []
+        for name, c in contents.items():
+            rows.append((self._version + 1, name, "folder", c.folder))
+            rows += [(self._version + 1, name, "file", f) for f in c.files]
+            rows += [(self._version + 1, name, "all base", "")] if c.base is None else [
+                (self._version + 1, name, "base", f) for f in c.base]
+        # One file, which appears whole or not at all.
+        self.spark.createDataFrame(rows, VERSIONS).coalesce(1).write.mode("append").parquet(table_path(self.root, "versions"))
+        self._contents, self._version = contents, self._version + 1
+
+    def new_folder(self, name: str) -> str:
+        """A path for the next content of a table, not used by any version."""
+        return f"{self.root}/{name}-{uuid.uuid4().hex}.parquet"
+
     def path(self, name: str) -> str:
-        return table_path(self.root, name)
+        """The folder that takes a table's new rows."""
+        return self.content(name).folder
 
     def exists(self, name: str) -> bool:
         try:
@@ -61,27 +127,47 @@ class Store:
         except AnalysisException:
             return False
 
-    def create_tables(self, names: list[str] | None = None, fresh: bool = False) -> None:
+    def create_tables(self, names: list[str] | None = None, fresh: bool = False, reset: bool = False) -> None:
         """Create every missing table empty, with its declared schema.
-        Existing tables are left as they are.  ``fresh`` skips the existence
-        check for ``names`` known not to exist yet (a new store)."""
-        for name, schema in STORE_SCHEMAS.items():
-            if names is not None and name not in names:
-                continue
-            if fresh or not self.exists(name):
-                (self.spark.createDataFrame([], schema)
-                 .write.mode("errorifexists").parquet(self.path(name)))
-
-    def read(self, name: str) -> DataFrame:
-        """A table with its declared schema (base rows first when layered)."""
-        schema = STORE_SCHEMAS[name]
-        own = self.spark.read.schema(schema).parquet(self.path(name))
-        if self.base_dir is None or name not in BASE_TABLES:
+        Existing tables are left as they are, unless a ``reset`` is requested:
+        then all tables start anew, without rows, rejects or stamps. ``fresh`` skips
+        the existence check for ``names`` known not to exist yet (a new store)."""
+        if reset:
+            new = {name: Content(self.new_folder(name), base=()) for name in STORE_SCHEMAS}
+            for name, content in new.items():
+                self._create(name, content.folder)
+            self.switch(new)
+            return
+        for name in STORE_SCHEMAS:
+            if (names is None or name in names) and (fresh or not self.exists(name)):
+                self._create(name, self.path(name))
+
+    def _create(self, name: str, folder: str) -> None:
+        self.spark.createDataFrame([], STORE_SCHEMAS[name]).write.mode("errorifexists").parquet(folder)
+
+    def read(self, name: str, with_file: bool = False) -> DataFrame:
+        """A table with its declared schema (base rows first when layered).
+        ``with_file`` adds the file that each row lies in as ``_file``."""
+        schema, content = STORE_SCHEMAS[name], self.content(name)
+        file = [F.col("_metadata.file_path").alias("_file")] if with_file else []
+        own = self.spark.read.schema(schema).parquet(content.folder, *content.files).select("*", *file)
+        if self.base_dir is None or name not in BASE_TABLES or content.base == ():
             return own
-        base = read_table(self.spark, self.base_dir, name)
+        base = read_table(self.spark, self.base_dir, name, content.base, with_file)
         if name == "staging":
             base = base.withColumn("post_id", post_key())
-        return conform(base, schema).unionByName(own)
+        return conform(base, schema, ["_file"] if with_file else []).unionByName(own)
+
+    def without_files(self, name: str, replaced: set[str], folder: str) -> Content:
+        """The table's content once the rows of the ``replaced`` files lie in
+        ``folder`` instead, which takes appends from then on."""
+        content = self.content(name)
+        own = self.spark.read.parquet(content.folder).inputFiles() + list(content.files)
+        base = () if self.base_dir is None or name not in BASE_TABLES else content.base
+        if base is None:
+            base = read_table(self.spark, self.base_dir, name).inputFiles()
+        gone = set(map(_plain, replaced))
+        return Content(folder, *(tuple(f for f in map(_plain, files) if f not in gone) for files in (own, base)))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Insert-select: columns are matched by name onto the table's full
@@ -139,14 +225,19 @@ class Store:
         return self.read(name).count()
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def _plain(file: str) -> str:
+    """A file's address as readers take it, however Spark reports it."""
+    return re.sub(r"^(\w+):///", r"\1:/", unquote(file))
+
+
+def conform(df: DataFrame, schema: T.StructType, keep: list[str] | None = None) -> DataFrame:
     """Select ``df`` onto ``schema`` by column name, casting each column and
-    filling absent ones with typed NULLs."""
+    filling absent ones with typed NULLs; ``keep`` names further columns."""
     have = set(df.columns)
     return df.select(*[
         (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in schema.fields
-    ])
+    ], *(keep or []))
 
 
 def layout_staging(staging: DataFrame, path: str, num_partitions: int | None = None) -> None:

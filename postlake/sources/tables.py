@@ -23,11 +23,11 @@ def stream_path(tables_dir: str, name: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of the folder, ids cast to ``decimal(20,0)``."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+def read_table(spark: SparkSession, tables_dir: str, name: str, files: tuple[str, ...] | None = None,
+               with_file: bool = False) -> DataFrame:
+    """One table of the folder, or only some of its ``files``, ids cast to
+    ``decimal(20,0)``. ``with_file`` adds each row's file as ``_file``."""
+    df = spark.read.parquet(*(files or [table_path(tables_dir, name)]))
     ids = ID_COLUMNS.get(name, [])
-    if not ids:
-        return df
-    return df.select(*[F.col(c).cast(ID_SQL).alias(c) if c in ids else F.col(c)
-                       for c in df.columns])
+    columns = [F.col(c).cast(ID_SQL).alias(c) if c in ids else F.col(c) for c in df.columns]
+    return df.select(*columns, *([F.col("_metadata.file_path").alias("_file")] if with_file else []))
