@@ -71,6 +71,18 @@ def ts_literal(value: _dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def seconds(time: Column) -> Column:
+    """Seconds of a ``timestamp_ntz`` since 1970, exact to the microsecond and
+    free of any time zone's jumps."""
+    minutes = F.datediff(time, F.lit("1970-01-01")).cast("long") * 1440 + F.hour(time) * 60 + F.minute(time)
+    return minutes * 60 + F.extract(F.lit("SECOND"), time)
+
+
+def whole_hour(time: Column) -> Column:
+    """A ``timestamp_ntz`` cut to the full hour."""
+    return F.to_date(time).cast("timestamp_ntz") + F.make_interval(hours=F.hour(time))
+
+
 def stamp_time(df, name: str, now: _dt.datetime | str):
     """Add one audit time column, fixed for the whole run."""
     return df.withColumn(name, ts_literal(now))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlake.functions.convert import seconds
 from postlake.operators import normalize as N
 from postlake.runtime import broadcast_if_small
 
@@ -78,3 +79,31 @@ def count_by_period(periods: DataFrame, posts: DataFrame) -> DataFrame:
               .groupBy("user_id", "valid_from").agg(F.count(F.lit(1)).alias("posts")))
     return (periods.join(counts, ["user_id", "valid_from"], "left")
             .withColumn("posts", F.coalesce("posts", F.lit(0))))
+
+
+def counts_at_age(shown: DataFrame, hours: int = 24) -> DataFrame:
+    """``post_id, repost_count, favorite_count`` as they were ``hours`` after
+    posting, on the straight line between the last capture before that time and the
+    first one after it; null without a capture on either side, and no row without
+    either count. ``shown`` has the time of posting (that of the first staged
+    capture counts) and both counts; captures without a count are passed over."""
+    posted = shown.groupBy("post_id").agg(F.min(F.struct("staging_id", "created_at")).alias("_first")).select(
+        "post_id", (F.col("_first.created_at") + F.make_interval(hours=F.lit(hours))).alias("at"))
+    dated = shown.join(posted, "post_id")
+    time = F.col("ingested_at")
+
+    def sides(c: str) -> list[Column]:
+        known = F.col(c).isNotNull()
+        # Of captures that arrive together, the highest staging id counts.
+        before = F.max(F.when(known & (time <= F.col("at")), F.struct(time.alias("t"), F.col("staging_id"), F.col(c).alias("n"))))
+        after = F.min(F.when(known & (time >= F.col("at")), F.struct(time.alias("t"), -F.col("staging_id"), F.col(c).alias("n"))))
+        return [before.alias(f"_before_{c}"), after.alias(f"_after_{c}")]
+
+    def between(c: str) -> Column:
+        a, b = F.col(f"_before_{c}"), F.col(f"_after_{c}")
+        span = (seconds(b["t"]) - seconds(a["t"])).cast("double")
+        share = F.when(span == 0, F.lit(0.0)).otherwise((seconds(F.col("at")) - seconds(a["t"])).cast("double") / span)
+        return (a["n"] + (b["n"].cast("double") - a["n"]) * share).alias(c)
+
+    return (dated.groupBy("post_id", "at").agg(*[s for c in COUNTS for s in sides(c)])
+            .select("post_id", *map(between, COUNTS)).where(F.coalesce(*COUNTS).isNotNull()))

@@ -49,11 +49,16 @@ def new_posts(survivors: DataFrame, stored: DataFrame, now, bounds=None) -> Data
     return insert_if_absent(N.project_posts(survivors, now), stored, ["post_id"], bounds)
 
 
-def new_urls(survivors: DataFrame, stored: DataFrame, bounds=None) -> DataFrame:
+def new_urls(survivors: DataFrame, stored: DataFrame, bounds=None,
+             first: list[str] | None = None) -> DataFrame:
     """One row per new (post_id, url), exact comparison, with the binary
-    minimum of its non-null expansions."""
-    urls = (N.explode_urls(survivors).groupBy("post_id", "url")
+    minimum of its non-null expansions. With ``first`` columns, such as the batch,
+    each key comes from its rows with the smallest values there."""
+    first = first or []
+    urls = (N.explode_urls(survivors, first).groupBy(*first, "post_id", "url")
             .agg(F.min("expanded_url").alias("expanded_url")))
+    if first:
+        urls = N.earliest(urls, ["post_id", "url"], first, ["expanded_url"])
     return insert_if_absent(urls, stored, ["post_id", "url"], bounds)
 
 
@@ -62,32 +67,41 @@ def _folded_stored(stored: DataFrame, bounds) -> DataFrame:
                   "post_id", bounds)
 
 
+def new_tags(tags: DataFrame, stored: DataFrame, bounds=None) -> DataFrame:
+    """Tags, at most one per post and folded text, that the post does not have
+    stored yet by folded text."""
+    return (tags.withColumn("tag_key", fold_tag(F.col("tag")))
+            .join(_folded_stored(stored, bounds), ["post_id", "tag_key"], "left_anti").drop("tag_key"))
+
+
+def _one_spelling(tags: DataFrame) -> DataFrame:
+    """The binary minimum among each tag's spellings on a post."""
+    keyed = tags.withColumn("tag_key", fold_tag(F.col("tag")))
+    return N.earliest(keyed, ["post_id", "tag_key"], [], ["tag"]).select("post_id", "tag")
+
+
 def new_hashtags(survivors: DataFrame, stored: DataFrame, bounds=None) -> DataFrame:
     """Hashtags a post does not have yet by folded text, spelled by the
     binary minimum of the batch spellings."""
-    tags = (N.explode_hashtags(survivors).withColumn("tag_key", fold_tag(F.col("tag")))
-            .groupBy("post_id", "tag_key").agg(F.min("tag").alias("tag")))
-    return (tags.join(_folded_stored(stored, bounds), ["post_id", "tag_key"], "left_anti")
-            .select("post_id", "tag"))
+    return new_tags(_one_spelling(N.explode_hashtags(survivors)), stored, bounds)
 
 
 def new_symbols(survivors: DataFrame, stored: DataFrame, hashtags_added: DataFrame,
                 bounds=None) -> DataFrame:
     """Ticker symbols not yet a tag of their post, counting stored tags and
     the hashtags just added, by folded text."""
-    syms = (N.explode_symbols(survivors).withColumn("tag_key", fold_tag(F.col("tag")))
-            .groupBy("post_id", "tag_key").agg(F.min("tag").alias("tag")))
-    have = _folded_stored(stored, bounds).unionByName(
-        hashtags_added.select("post_id", fold_tag(F.col("tag")).alias("tag_key")))
-    return syms.join(have, ["post_id", "tag_key"], "left_anti").select("post_id", "tag")
+    have = stored.select("post_id", "tag")
+    have = within(have, "post_id", bounds).unionByName(hashtags_added.select("post_id", "tag"))
+    return new_tags(_one_spelling(N.explode_symbols(survivors)), have)
 
 
-def new_mentions(survivors: DataFrame, stored: DataFrame, bounds=None) -> DataFrame:
+def new_mentions(survivors: DataFrame, stored: DataFrame, bounds=None,
+                 first: list[str] | None = None) -> DataFrame:
     """Distinct mention edges not stored yet; self-mentions and unknown
-    targets are kept."""
-    edges = N.explode_mentions(survivors).distinct()
-    return insert_if_absent(edges, stored, ["post_id", "source_user_id", "target_user_id"],
-                            bounds)
+    targets are kept. ``first`` as in :func:`new_urls`."""
+    keys = ["post_id", "source_user_id", "target_user_id"]
+    edges = N.earliest(N.explode_mentions(survivors, first), keys, first or [], [])
+    return insert_if_absent(edges, stored, keys, bounds)
 
 
 def restamp_targets(staging: DataFrame, posts: DataFrame,

@@ -220,20 +220,33 @@ def explode_symbols(survivors: DataFrame) -> DataFrame:
     return survivors.select("post_id", F.explode("symbols").alias("tag"))
 
 
-def explode_urls(survivors: DataFrame) -> DataFrame:
-    """(post_id, url, expanded_url) per URL element with a url."""
-    return (survivors.select("post_id", F.inline("urls"))
+def explode_urls(survivors: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """(post_id, url, expanded_url) per URL element with a url, with the ``carry``
+    columns of the post."""
+    return (survivors.select(*(carry or []), "post_id", F.inline("urls"))
             .where(F.col("url").isNotNull()))
 
 
-def explode_mentions(survivors: DataFrame) -> DataFrame:
-    """Author-to-mentioned-user edge per mention with a plain-digit id."""
-    return (survivors.select("post_id", F.col("user_id").alias("source_user_id"),
+def explode_mentions(survivors: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Author-to-mentioned-user edge per mention with a plain-digit id, with the
+    ``carry`` columns of the post."""
+    carry = carry or []
+    return (survivors.select(*carry, "post_id", F.col("user_id").alias("source_user_id"),
                              F.explode("mentions").alias("_m"))
-            .select("post_id", "source_user_id", to_id(F.col("_m")).alias("target_user_id"))
+            .select(*carry, "post_id", "source_user_id", to_id(F.col("_m")).alias("target_user_id"))
             .where(F.col("target_user_id").isNotNull()))
 
 
+def earliest(rows: DataFrame, keys: list[str], first: list[str], values: list[str]) -> DataFrame:
+    """One row per key: the smallest ``values`` among its rows with the smallest
+    ``first`` columns."""
+    columns = [*first, *values]
+    if not columns:
+        return rows.select(*keys).distinct()
+    return (rows.groupBy(*keys).agg(F.min(F.struct(*columns)).alias("_r"))
+            .select(*keys, *[F.col(f"_r.{c}") for c in columns]))
+
+
 def distinct_entities(survivors: DataFrame) -> DataFrame:
     """Entities repeated within a post removed, per kind: hashtags and
     symbols by folded text, URLs exactly, mentions by target id.  All four
@@ -261,13 +274,13 @@ def tagged_elements(survivors: DataFrame, carry: list[str] | None = None) -> Dat
             .withColumn("tag_key", fold_tag(F.col("tag"))))
 
 
-def union_tags(survivors: DataFrame) -> DataFrame:
+def union_tags(survivors: DataFrame, first: list[str] | None = None) -> DataFrame:
     """One tag per post and folded text: a hashtag's spelling if the post
-    has one, else a symbol's; the binary minimum among candidates."""
-    return (tagged_elements(survivors)
-            .groupBy("post_id", "tag_key")
-            .agg(F.min(F.struct("kind", "tag")).alias("_t"))
-            .select("post_id", F.col("_t.tag").alias("tag")))
+    has one, else a symbol's; the binary minimum among candidates. ``first`` names
+    columns whose smallest values decide before that."""
+    first = first or []
+    return (earliest(tagged_elements(survivors, first), ["post_id", "tag_key"], first, ["kind", "tag"])
+            .select(*first, "post_id", "tag"))
 
 
 def project_wide_posts(posts: DataFrame, post_tags: DataFrame, post_urls: DataFrame,

@@ -22,10 +22,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from postlake.functions.convert import fold_tag, to_id, ts_literal
+from postlake.functions.convert import ts_literal
 from postlake.operators import incremental as I
 from postlake.operators import normalize as N
 from postlake.operators import quality as Q
@@ -63,12 +63,12 @@ class LoadResult:
 
 
 def _append_counted(store: Store, table: str, rows: DataFrame, result: LoadResult,
-                    write: bool = True) -> None:
-    """Materialise new rows once, count them per batch, append them."""
-    rows = materialize(rows)
-    result.add(table, [(r[0], r[1]) for r in rows.groupBy("_batch").count().collect()])
-    if write:
-        store.append(table, rows.drop("_batch"))
+                    days: list[int]) -> None:
+    """Append new rows, counted per batch as they are written."""
+    seen = Observation()
+    store.append(table, rows.observe(seen, *[F.count_if(F.col("_batch") == d).alias(f"batch {d}") for d in days]))
+    counts = seen.get
+    result.add(table, [(d, counts[f"batch {d}"]) for d in days if counts[f"batch {d}"]])
 
 
 def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str = "reject",
@@ -85,7 +85,9 @@ def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str
     # The batch is fixed once: later steps read this snapshot, not staging.
     flat = materialize(N.flatten_wide(batches.select("staging_id", "payload", "_batch", "_now"),
                                       keep=["_batch", "_now"]))
-    if flat.isEmpty():
+    # Batches are days, or a single one.
+    days = [r[0] for r in flat.select("_batch").distinct().collect()]
+    if not days:
         return result
     if on_error == "fail" and not flat.where(~F.col("valid")).isEmpty():
         raise ValueError("invalid staging rows in batch")
@@ -104,41 +106,21 @@ def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str
     users = I.insert_if_absent(
         N.project_users(authors, F.col("_now")),
         store.read("users"), ["user_id"], ubounds)
-    _append_counted(store, "users", users, result)
+    _append_counted(store, "users", users, result, days)
 
     # Posts: the earliest batch's survivor.
-    first = _earliest(survivors, ["post_id"])
+    first = N.earliest(survivors, ["post_id"], ["_batch"], [c for c in survivors.columns if c not in ("post_id", "_batch")])
     posts = I.insert_if_absent(
         N.project_posts(first, F.col("_now")), store.read("posts"), ["post_id"], bounds)
-    _append_counted(store, "posts", posts, result)
-
-    # Tags: hashtags before symbols within a batch, binary minimum spelling,
-    # added by the earliest batch carrying the folded tag.
-    tagged = N.tagged_elements(survivors, carry=["_batch"])
-    tags = (tagged.groupBy("post_id", "tag_key")
-            .agg(F.min(F.struct("_batch", "kind", "tag")).alias("_t"))
-            .select("post_id", "tag_key", F.col("_t._batch").alias("_batch"),
-                    F.col("_t.tag").alias("tag")))
-    stored_tags = I.within(store.read("post_tags").select(
-        "post_id", fold_tag(F.col("tag")).alias("tag_key")), "post_id", bounds)
-    tags = tags.join(stored_tags, ["post_id", "tag_key"], "left_anti").drop("tag_key")
-    _append_counted(store, "post_tags", tags, result)
-
-    # URLs: per batch the minimum non-null expansion, earliest batch wins.
-    urls = (survivors.select("_batch", "post_id", F.inline("urls"))
-            .where(F.col("url").isNotNull())
-            .groupBy("_batch", "post_id", "url").agg(F.min("expanded_url").alias("expanded_url"))
-            .groupBy("post_id", "url")
-            .agg(F.min(F.struct("_batch", "expanded_url")).alias("_u"))
-            .select("post_id", "url", "_u._batch", "_u.expanded_url"))
-    urls = I.insert_if_absent(urls, store.read("post_urls"), ["post_id", "url"], bounds)
-    _append_counted(store, "post_urls", urls, result)
-
-    # Mentions: distinct edges, earliest batch.
-    edges = _mention_edges(survivors)
-    mentions = I.insert_if_absent(edges, store.read("post_mentions"),
-                                  ["post_id", "source_user_id", "target_user_id"], bounds)
-    _append_counted(store, "post_mentions", mentions, result)
+    _append_counted(store, "posts", posts, result, days)
+
+    # Children: each key is added by the earliest batch that carries it.
+    tags = I.new_tags(N.union_tags(survivors, ["_batch"]), store.read("post_tags"), bounds)
+    _append_counted(store, "post_tags", tags, result, days)
+    urls = I.new_urls(survivors, store.read("post_urls"), bounds, ["_batch"])
+    _append_counted(store, "post_urls", urls, result, days)
+    mentions = I.new_mentions(survivors, store.read("post_mentions"), bounds, ["_batch"])
+    _append_counted(store, "post_mentions", mentions, result, days)
 
     # Rejects: invalid rows and bad children of survivors, keyed by
     # (staging_id, reason) so a rerun adds nothing.
@@ -148,7 +130,7 @@ def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str
                .withColumnRenamed("_now", "rejected_at"))
     rejects = rejects.join(store.read("rejects").select("staging_id", "reason"),
                            ["staging_id", "reason"], "left_anti")
-    _append_counted(store, "rejects", rejects, result)
+    _append_counted(store, "rejects", rejects, result, days)
 
     if stamp:
         stamps = flat.select("staging_id", "_batch", F.col("_now").alias("processed_at"))
@@ -158,25 +140,6 @@ def load(store: Store, batches: DataFrame, restamp: bool = False, on_error: str
                     .select("post_id", "_l._batch", F.col("_l._now").alias("_time")))
             old = I.restamp_targets(store.scan_staging(), last, ["_batch", "_time"])
             stamps = stamps.unionByName(old.withColumnRenamed("_time", "processed_at"))
-        stamps = materialize(stamps.dropDuplicates(["staging_id"]))
-        result.add("processed", [(r[0], r[1]) for r in stamps.groupBy("_batch").count().collect()])
-        store.stamp_rows(stamps.drop("_batch"))
+        stamps = stamps.dropDuplicates(["staging_id"]).select("staging_id", "processed_at", "_batch")
+        _append_counted(store, "processed", store.numbered_stamps(stamps), result, days)
     return result
-
-
-def _earliest(survivors: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key the survivor of the earliest batch."""
-    cols = [c for c in survivors.columns if c not in keys + ["_batch"]]
-    return (survivors.groupBy(*keys).agg(F.min(F.struct("_batch", *cols)).alias("_r"))
-            .select(*keys, "_r.*"))
-
-
-def _mention_edges(survivors: DataFrame) -> DataFrame:
-    """Distinct mention edges with the earliest batch carrying each."""
-    return (survivors.select("_batch", "post_id", F.col("user_id").alias("source_user_id"),
-                             F.explode("mentions").alias("_m"))
-            .select("_batch", "post_id", "source_user_id",
-                    to_id(F.col("_m")).alias("target_user_id"))
-            .where(F.col("target_user_id").isNotNull())
-            .groupBy("post_id", "source_user_id", "target_user_id")
-            .agg(F.min("_batch").alias("_batch")))

@@ -23,6 +23,21 @@ def stream_load_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME,
     return store.read("posts").select("post_id")
 
 
+def stream_load_restart(spark: SparkSession, tables_dir: str, now=RUN_TIME) -> DataFrame:
+    """Load staging as a stream that stops after its first micro-batch, land the
+    newly arrived rows while it is down, and restart it from its checkpoint;
+    the posts afterwards with their load times."""
+    store = working_store(spark, tables_dir, "stream-restart")
+    # Rows that land later go to the store's own folder, which the stream reads too.
+    source = [stream_path(tables_dir, "staging"), store.path("staging")]
+    checkpoint = new_work_dir(spark, "stream-restart-ckpt")
+    S.stream_load(store, source, checkpoint, now, one_batch=True)
+    arrived = read_table(spark, tables_dir, "staging_arrivals")
+    store.append_staging(arrived.join(store.read("staging").select("staging_id"), "staging_id", "left_anti"))
+    S.stream_load(store, source, checkpoint, now)
+    return store.read("posts").select("post_id", "ingested_at")
+
+
 def stream_pages_to_staging(spark: SparkSession, tables_dir: str, now=RUN_TIME,
                             max_files: int | None = None) -> DataFrame:
     """Land result pages as they arrive; the landed records."""
@@ -43,3 +58,10 @@ def stream_watchlist_matches(spark: SparkSession, tables_dir: str,
                      read_table(spark, tables_dir, "watch_terms"), out,
                      new_work_dir(spark, "stream-match-ckpt"), max_files)
     return spark.read.parquet(out).select("term", "post_id")
+
+
+def stream_trending_tags(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """Hourly posts per tag against the day before, kept up as staging arrives."""
+    out = new_work_dir(spark, "stream-tags")
+    S.stream_tag_posts(spark, stream_path(tables_dir, "staging"), out, new_work_dir(spark, "stream-tags-ckpt"), max_files)
+    return S.trending_tags(spark.read.parquet(f"{out}/tag_posts"))

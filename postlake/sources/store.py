@@ -210,16 +210,13 @@ class Store:
 
     def stamp(self, rows: DataFrame, now) -> None:
         """Append stamps ``now`` for the ``staging_id`` values of ``rows``."""
-        seq = (self.read("processed").agg(F.max("stamp_seq")).first()[0] or 0) + 1
-        self.append("processed", rows.select(
-            "staging_id", ts_literal(now).alias("processed_at"),
-            F.lit(seq).cast("bigint").alias("stamp_seq")))
+        self.append("processed", self.numbered_stamps(rows.select("staging_id", ts_literal(now).alias("processed_at"))))
 
-    def stamp_rows(self, rows: DataFrame) -> None:
-        """Append stamps given as (staging_id, processed_at) rows."""
+    def numbered_stamps(self, rows: DataFrame) -> DataFrame:
+        """Stamps (``staging_id, processed_at``) that will count as later than all
+        in the log."""
         seq = (self.read("processed").agg(F.max("stamp_seq")).first()[0] or 0) + 1
-        self.append("processed", rows.select(
-            "staging_id", "processed_at", F.lit(seq).cast("bigint").alias("stamp_seq")))
+        return rows.withColumn("stamp_seq", F.lit(seq).cast("bigint"))
 
     def count(self, name: str) -> int:
         return self.read(name).count()

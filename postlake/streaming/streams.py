@@ -10,12 +10,14 @@ keeping every key in streaming state would grow without bound.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake.functions.convert import fold_tag
+from postlake.functions.convert import fold_tag, seconds, whole_hour
 from postlake.operators import incremental as I
 from postlake.operators import normalize as N
 from postlake.operators import search as X
@@ -24,6 +26,9 @@ from postlake.runtime import broadcast_if_small, materialize
 from postlake.schemas import ID, STAGING
 from postlake.sources.store import Store, conform
 
+# Copies that arrive longer after posting than this don't count towards trends.
+LATE_HOURS = 24
+
 
 def _files(spark: SparkSession, source: str, schema: T.StructType,
            max_files: int | None) -> DataFrame:
@@ -34,9 +39,11 @@ def _files(spark: SparkSession, source: str, schema: T.StructType,
     return stream.parquet(source)
 
 
-def _run(query_builder, checkpoint: str):
-    """Process everything available, then stop (``availableNow``)."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+def _run(query_builder, checkpoint: str, one_batch: bool = False):
+    """Process everything available, then stop; in a single micro-batch on
+    request."""
+    q = query_builder.option("checkpointLocation", checkpoint)
+    q = q.trigger(once=True) if one_batch else q.trigger(availableNow=True)
     handle = q.start()
     handle.awaitTermination()
     if handle.exception() is not None:
@@ -44,13 +51,15 @@ def _run(query_builder, checkpoint: str):
     return handle
 
 
-def stream_load(store: Store, source: str, checkpoint: str, now,
-                max_files: int | None = None) -> None:
-    """Load staging files arriving in ``source`` into ``store`` continuously.
+def stream_load(store: Store, source: str | list[str], checkpoint: str, now,
+                max_files: int | None = None, one_batch: bool = False) -> None:
+    """Load staging files arriving in ``source``, one folder or several, into
+    ``store`` continuously; ``one_batch`` stops after the first micro-batch.
 
     Rows already processed (a processed time on arrival, or a stamp in the
     store) are skipped; each micro-batch is one load at ``now``."""
-    rows = _files(store.spark, source, STAGING, max_files)
+    sources = [source] if isinstance(source, str) else source
+    rows = functools.reduce(DataFrame.unionByName, [_files(store.spark, s, STAGING, max_files) for s in sources])
 
     def load_micro_batch(batch: DataFrame, epoch_id: int) -> None:
         fresh = batch.where(F.col("processed_at").isNull())
@@ -62,7 +71,7 @@ def stream_load(store: Store, source: str, checkpoint: str, now,
         fresh = fresh.join(done, "staging_id", "left_anti")
         L.load(store, L.single_batch(fresh.select("staging_id", "payload"), now))
 
-    _run(rows.writeStream.foreachBatch(load_micro_batch), checkpoint)
+    _run(rows.writeStream.foreachBatch(load_micro_batch), checkpoint, one_batch)
 
 
 def stream_pages(store: Store, source: str, heads: DataFrame, checkpoint: str, now,
@@ -148,6 +157,50 @@ def stream_matches(spark: SparkSession, source: str, terms: DataFrame, out_path:
     _run(rows.writeStream.foreachBatch(match_micro_batch), checkpoint)
 
 
+def stream_tag_posts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                     max_files: int | None = None) -> None:
+    """Keep each tag's posts by the hour they were made in, from valid staged
+    copies that arrive within ``LATE_HOURS`` of posting. Later copies go to a table
+    of their own, ``late``.
+
+    Each row is late or not by its own times alone, so a post dated far ahead can't
+    shut others out, as it would by moving a watermark. The output tables are the
+    state, and a micro-batch looks only at the days it has posts of."""
+    rows = _files(spark, source, STAGING, max_files)
+    posts_path, late_path = f"{out_path}/tag_posts", f"{out_path}/late"
+
+    def keep_micro_batch(batch: DataFrame, epoch_id: int) -> None:
+        flat = N.flatten_wide(batch.select("staging_id", "payload", "ingested_at"), keep=["ingested_at"]).where("valid")
+        late = F.col("ingested_at") > F.col("created_at") + F.make_interval(hours=F.lit(LATE_HOURS))
+        flat = materialize(flat.select("staging_id", "post_id", "created_at", "ingested_at", "hashtags", "symbols", late.alias("late")))
+        tags = N.tagged_elements(flat.where(~F.col("late")), ["created_at"])
+        new = materialize(tags.select(F.to_date("created_at").alias("day"), whole_hour(F.col("created_at")).alias("hour"),
+                                      F.col("tag_key").alias("tag"), "post_id").distinct())
+        keys = ["day", "hour", "tag", "post_id"]
+        prior = _read_or_empty(spark, posts_path, None)
+        if prior is not None:
+            days = broadcast_if_small(new.select("day").distinct())
+            new = new.join(prior.join(days, "day", "left_semi").select(keys), keys, "left_anti")
+        new.select(keys).repartition("day", "tag").write.partitionBy("day").mode("append").parquet(posts_path)
+        missed = flat.where("late").select("staging_id", "post_id", "created_at", "ingested_at")
+        prior = _read_or_empty(spark, late_path, None)
+        if prior is not None:
+            missed = missed.join(prior.select("staging_id"), "staging_id", "left_anti")
+        missed.write.mode("append").parquet(late_path)
+
+    _run(rows.writeStream.foreachBatch(keep_micro_batch), checkpoint)
+
+
+def trending_tags(tag_posts: DataFrame) -> DataFrame:
+    """``hour, tag, posts, posts_before``: posts per hour and tag, and those of the
+    24 hours before it."""
+    counts = tag_posts.groupBy("hour", "tag").agg(F.count(F.lit(1)).alias("posts"))
+    number = (seconds(F.col("hour")) / 3600).cast("long")
+    # One row for each hour of a tag, however many posts it has.
+    day = Window.partitionBy("tag").orderBy(number).rangeBetween(-24, -1)
+    return counts.select("hour", "tag", "posts", F.coalesce(F.sum("posts").over(day), F.lit(0)).alias("posts_before"))
+
+
 _PAIRS = T.StructType([T.StructField("term", T.StringType(), False),
                        T.StructField("post_id", ID, False)])
 

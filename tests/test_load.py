@@ -88,11 +88,11 @@ def test_stopped_load_completes_on_rerun(spark, scratch):
     calls = {"n": 0}
     original = L._append_counted
 
-    def failing(store, table_name, df, result, write=True):
+    def failing(*args):
         if calls["n"] == 3:
             raise RuntimeError("stopped")
         calls["n"] += 1
-        original(store, table_name, df, result, write)
+        original(*args)
 
     L._append_counted = failing
     try:

@@ -138,3 +138,17 @@ def test_pages_land_whole_when_late_and_restarted(spark, data_dir, scratch, monk
     assert landed and len(calls) > 2
     assert landed == sorted(map(tuple, loads.collect_pages_to_staging(spark, sf).select(*cols).collect()))
     assert store.read("staging").count() == len(landed)
+
+
+def test_a_restarted_stream_equals_one_that_never_stopped(spark, data_dir, scratch):
+    from postlake.plans import streams
+    from postlake.plans.common import working_store
+    from postlake.sources.tables import read_table
+
+    sf = os.path.join(data_dir, "sf0.001")
+    got = sorted(map(tuple, streams.stream_load_restart(spark, sf).collect()))
+    store = working_store(spark, sf, "whole")
+    arrived = read_table(spark, sf, "staging_arrivals")
+    store.append_staging(arrived.join(store.read("staging").select("staging_id"), "staging_id", "left_anti"))
+    L.load(store, L.single_batch(store.pending(), NOW))
+    assert got == sorted(map(tuple, store.read("posts").select("post_id", "ingested_at").collect()))
