@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlake.llm.common import arrow_schema, deal, documents, gather, parts_for
+from postlake.llm.common import arrow_schema, deal, documents, parts_for
 from postlake.llm.words import chains, words
 from postlake.runtime import materialize
 
@@ -30,25 +30,37 @@ UNSEEN = 0.5
 PART_BYTES = 8 << 20
 
 
-def totals(runs: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """How often each run occurs outside of the text that ``runs`` are from,
-    by the corpus-wide ``counts`` of all ``known`` runs."""
-    _, at, own = np.unique(runs, return_inverse=True, return_counts=True)
-    return counts[np.searchsorted(known, runs)] - own[at]
+def planes(values: np.ndarray) -> bytes:
+    """Whole numbers with their first bytes together, then their second ones and so
+    on: the bytes that are all alike then take next to no room in a shuffle."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
 
 
-def score(text: str, known: np.ndarray, counts: np.ndarray, order: int = ORDER) -> tuple[int, float, int]:
+def from_planes(raw: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def all_runs(texts: list[str], order: int) -> tuple[np.ndarray, list[int]]:
+    """Hashes of each text's runs, those of one word first, and each text's number
+    of words."""
+    found = [words(t) for t in texts]
+    runs = [chains(h, k) for h in found for k in range(1, min(order, len(h)) + 1)]
+    return np.concatenate([np.empty(0, np.uint64), *runs]), list(map(len, found))
+
+
+def score(others: np.ndarray, n: int, order: int = ORDER) -> tuple[int, float, int]:
     """Number of words, sum of their log scores, and how many of the words were
-    scored alone: from each of those, the log of all words is yet to be taken."""
-    hashes = words(text)
-    n = len(hashes)
+    scored alone: from each of those, the log of all words is yet to be taken.
+    ``others`` counts each of the text's runs in all other texts."""
     if not n:
         return 0, 0.0, 0
-    shorter = totals(chains(hashes, 1), known, counts)
+    shorter, at = others[:n], n
     found = np.log(np.maximum(shorter, UNSEEN))
     alone = np.ones(n, bool)
     for k in range(2, min(order, n) + 1):
-        longer = totals(chains(hashes, k), known, counts)
+        longer = others[at:at + n - k + 1]
+        at += n - k + 1
         found[k - 1:] = np.where(longer > 0, np.log(np.maximum(longer, 1) / np.maximum(shorter[:-1], 1)),
                                  found[k - 1:] + np.log(DISCOUNT))
         alone[k - 1:] &= longer <= 0
@@ -67,22 +79,20 @@ def score_documents(docs: DataFrame, order: int = ORDER, part_bytes: int = PART_
     schema = "part int, home int, runs binary, counts binary"
     arrow = arrow_schema(docs.sparkSession, schema)
 
-    def counted(table):
-        found = [chains(h, k) for h in map(words, table["text"].to_pylist()) for k in range(1, min(order, len(h)) + 1)]
-        return np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
-
     def count(key, table):
-        runs, counts = counted(table)
-        rows = [(p, key[0].as_py(), r, c) for p, r, c in deal(runs, parts, counts.astype("<u4"))]
+        runs, counts = np.unique(all_runs(table["text"].to_pylist(), order)[0], return_counts=True)
+        # Runs are sorted, so their differences have fewer bytes than they have.
+        rows = [(p, key[0].as_py(), planes(np.diff(np.frombuffer(r, "<u8"), prepend=np.uint64(0))), planes(np.frombuffer(c, "<u4")))
+                for p, r, c in deal(runs, parts, counts.astype("<u4"))]
         return pa.table(list(zip(*rows)) or [[], [], [], []], schema=arrow)
 
     def add(key, table):
-        runs, row = gather(table["runs"], "<u8")
-        _, at = np.unique(runs, return_inverse=True)
-        total = np.bincount(at, gather(table["counts"], "<u4")[0]).astype("<i8")[at]
-        cuts = np.searchsorted(row, np.arange(table.num_rows + 1))
-        rows = [(key[0].as_py(), home, None, total[a:b].tobytes())
-                for home, a, b in zip(table["home"].to_pylist(), cuts, cuts[1:])]
+        runs = [np.cumsum(from_planes(r, "<u8"), dtype=np.uint64) for r in table["runs"].to_pylist()]
+        counts = np.concatenate([from_planes(c, "<u4") for c in table["counts"].to_pylist()])
+        _, at = np.unique(np.concatenate(runs), return_inverse=True)
+        total = np.bincount(at, counts).astype("<i8")[at]
+        cuts = np.cumsum([0, *map(len, runs)])
+        rows = [(key[0].as_py(), home, None, planes(total[a:b])) for home, a, b in zip(table["home"].to_pylist(), cuts, cuts[1:])]
         return pa.table(list(zip(*rows)) or [[], [], [], []], schema=arrow)
 
     table = homes.applyInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
@@ -90,9 +100,16 @@ def score_documents(docs: DataFrame, order: int = ORDER, part_bytes: int = PART_
     out_arrow = arrow_schema(docs.sparkSession, out_schema)
 
     def rate(key, table, replies):
-        # Runs are dealt by key range, so the parts' answers follow each other in order.
-        known, counts = counted(table)[0], gather(replies.sort_by("part")["counts"], "<i8")[0]
-        rows = [score(t, known, counts, order) for t in table["text"].to_pylist()]
+        runs, lengths = all_runs(table["text"].to_pylist(), order)
+        # Each run's place among the part's distinct ones, in whose order the
+        # parts' answers follow each other.
+        _, place = np.unique(runs, return_inverse=True)
+        counts = np.concatenate([np.empty(0, np.int64), *(from_planes(c, "<i8") for c in replies.sort_by("part")["counts"].to_pylist())])
+        ends = np.cumsum([0, *(sum(max(0, n - k) for k in range(order)) for n in lengths)])
+        text = np.repeat(np.arange(len(lengths)), np.diff(ends))
+        _, own, times = np.unique(text * max(1, len(counts)) + place, return_inverse=True, return_counts=True)
+        others = counts[place] - times[own]
+        rows = [score(others[a:b], n, order) for a, b, n in zip(ends, ends[1:], lengths)]
         return pa.table([table["doc_id"], *(list(zip(*rows)) or [[], [], []])], schema=out_arrow)
 
     scored = materialize(homes.cogroup(table.groupBy("home")).applyInArrow(rate, out_schema))
