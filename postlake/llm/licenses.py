@@ -1,10 +1,9 @@
-"""Finds licence notices in text by their wording and conditional compression.
+"""Finds licence notices in text by conditional compression and exact wording.
 
-Words around licence vocabulary are lined up with each template, wherever it
-fits best; the words missing from or added to the template decide and are
-reported. What was found is compressed once plainly and once with the template
-as a raw dictionary, which must make it shorter. Only the notice itself is
-compressed: in a longer text, what a short template saves is lost in the noise.
+Around each mention of licence vocabulary, as much text as a template is long is
+compressed plainly and with the template as a raw dictionary. Templates are ranked
+by what they save, and confirmed in that order: the words are lined up with the
+template, and few may be missing or added, none of them a name or a version.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from postlake.llm.common import documents, map_rows
 # Licence notices as their publishers word them.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0-header": (
+    "Apache-2.0/header": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
@@ -30,7 +29,7 @@ TEMPLATES = {
         "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
         "permissions and limitations under the License."),
     "MIT": "Released under the MIT License.",
-    "MIT-text": (
+    "MIT/text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction, including without '
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
@@ -41,12 +40,23 @@ TEMPLATES = {
            "that the following conditions are met:",
     "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
     "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
     "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "GPL-3.0-header": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version."),
+    **{f"{name}/header": (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}General "
+        f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at your "
+        "option) any later version.")
+       for name, work, kind, version in [("GPL-3.0", "program", "", "3"), ("GPL-2.0", "program", "", "2"),
+                                         ("LGPL-3.0", "library", "Lesser ", "3"), ("LGPL-2.1", "library", "Lesser ", "2.1"),
+                                         ("AGPL-3.0", "program", "Affero ", "3")]},
+    "ISC/text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "BSD-3-Clause": (
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."),
+    "CC-BY-3.0": "Licensed under CC BY 3.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
@@ -55,39 +65,26 @@ TEMPLATES = {
                "rights to this work. CC0 1.0 Universal, public domain dedication.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
-HINT = re.compile(r"(?i)licen[sc]e|redistribut|permission\W+is\W+hereby|copyright\W+and\W+related|public\W+domain")
+# Lines that only name a licence by its identifier.
+TEMPLATES |= {f"{name}/identifier{end}": f"SPDX-License-Identifier: {name}{end}"
+              for name in [*dict.fromkeys(n.split("/")[0] for n in TEMPLATES), "ISC", "BSD-2-Clause"]
+              for end in (["", "-only", "-or-later"] if "GPL" in name else [""])}
+HINT = re.compile(r"(?i)licen[sc]e|redistribut|hereby\W+granted|copyright\W+and\W+related|public\W+domain|endorse\W+or\W+promote")
 WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+# Words that tell one licence from another. None may be added or missing.
+DECIDING = re.compile(r"[0-9.]+|cc0?|by-.*|mit|isc|apache|mozilla|lesser|affero")
 # Share of wording that may differ from the template, and bytes it must save.
 MOST_DIFFERENT = 0.2
 LEAST_SAVED = 4
 
 
-def blocks(text: str) -> list[tuple[int, int]]:
-    """Text around licence vocabulary, over line breaks: on either side of a
-    hint as many words as the longest notice has. Hints that lie so close to
-    each other share a block; blocks can overlap, so none cuts a notice."""
-    hints = [h.start() for h in HINT.finditer(text)]
-    if not hints:
-        return []
-    reach = int((1 + MOST_DIFFERENT) * max(len(_template_words(name)) for name in TEMPLATES))
-    places = np.fromiter((p for w in WORD.finditer(text) for p in w.span()), np.int64).reshape(-1, 2)
-    at = np.maximum(np.searchsorted(places[:, 0], hints, "right") - 1, 0)
-    found, k = [], 0
-    while k < len(at):
-        after = int(np.searchsorted(at, at[k] + reach, "right"))
-        last = min(at[after - 1] + reach, len(places) - 1)
-        found.append((int(places[max(0, at[k] - reach), 0]), int(places[last, 1])))
-        k = after
-    return found
-
-
 @functools.lru_cache(maxsize=1)
 def _compressors() -> dict:
     import zstandard as zstd
 
     raw = {name: zstd.ZstdCompressionDict(text.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)
            for name, text in TEMPLATES.items()}
-    return {None: zstd.ZstdCompressor(level=19), **{name: zstd.ZstdCompressor(level=19, dict_data=d) for name, d in raw.items()}}
+    return {None: zstd.ZstdCompressor(level=3), **{name: zstd.ZstdCompressor(level=3, dict_data=d) for name, d in raw.items()}}
 
 
 @functools.lru_cache(maxsize=None)
@@ -126,34 +123,52 @@ def wordings(name: str, words: list[str]) -> list[tuple[int, int, list[str], lis
     return found
 
 
-def saved_bytes(name: str, notice: str) -> int:
-    """How much shorter a notice gets with the template as dictionary."""
-    pack = _compressors()
-    raw = notice.encode("utf-8", "surrogatepass")
-    return len(pack[None].compress(raw)) - len(pack[name].compress(raw))
+def ranked(text: str, places: np.ndarray, at: int) -> list[tuple[int, str, int, int]]:
+    """What each template saves on the text around word ``at``, the most first:
+    ``saved, template``, first word and the one after the last. Texts are cut to
+    the template's reach, or a short notice would not stand out."""
+    pack, found, plain = _compressors(), [], {}
+    for name in TEMPLATES:
+        reach = int((1 + MOST_DIFFERENT) * len(_template_words(name)))
+        first, last = max(0, at - reach), min(len(places), at + reach + 1)
+        if (first, last) not in plain:
+            raw = text[places[first, 0]:places[last - 1, 1]].encode("utf-8", "surrogatepass")
+            plain[first, last] = raw, len(pack[None].compress(raw))
+        raw, size = plain[first, last]
+        saved = size - len(pack[name].compress(raw))
+        if saved >= LEAST_SAVED:
+            found.append((saved, name, first, last))
+    return sorted(found, reverse=True)
+
+
+def confirmed(name: str, missing: list[str], added: list[str]) -> bool:
+    """Whether the differences leave the licence beyond doubt."""
+    named = "by" in missing and name.startswith("CC-")
+    return not named and not any(DECIDING.fullmatch(w) for w in missing + added)
 
 
 def notices(text: str) -> list[tuple]:
     """``start, end, license, saved, missing, added`` of all notices in a text.
 
-    Where several templates fit the same words, the one that accounts for most
-    of them wins, less its differences; ties go to the one that saves more."""
-    found = []
-    for start, end in blocks(text):
-        block = text[start:end]
-        places = [w.span() for w in WORD.finditer(block)]
-        words = [block[a:b].lower() for a, b in places]
-        for name in TEMPLATES:
-            for first, last, missing, added in wordings(name, words):
-                a, b = places[first][0], places[last - 1][1]
-                saved = saved_bytes(name, block[a:b])
-                explained = len(_template_words(name)) - 2 * len(missing) - len(added)
-                if saved >= LEAST_SAVED:
-                    found.append((-explained, -saved, (start + a, start + b, name, saved, missing, added)))
+    Where several templates are confirmed on the same words, the one that saves
+    most wins; the full notice of a licence beats the line that opens it."""
+    hints = [h.start() for h in HINT.finditer(text)]
+    if not hints:
+        return []
+    places = np.fromiter((p for w in WORD.finditer(text) for p in w.span()), np.int64).reshape(-1, 2)
+    found = set()
+    for at in np.unique(np.maximum(np.searchsorted(places[:, 0], hints, "right") - 1, 0)).tolist():
+        for saved, name, first, last in ranked(text, places, at):
+            words = [text[a:b].lower() for a, b in places[first:last].tolist()]
+            for begin, end, missing, added in wordings(name, words):
+                if confirmed(name, missing, added):
+                    start, stop = int(places[first + begin, 0]), int(places[first + end - 1, 1])
+                    found.add((-saved, start, stop, name.split("/")[0], tuple(missing), tuple(added)))
     taken: list[tuple] = []
-    for *_, notice in sorted(found):
+    for saved, start, stop, *rest in sorted(found):
+        notice = (start, stop, rest[0], -saved, list(rest[1]), list(rest[2]))
         k = bisect(taken, notice)
-        if (not k or taken[k - 1][1] <= notice[0]) and (k == len(taken) or notice[1] <= taken[k][0]):
+        if (not k or taken[k - 1][1] <= start) and (k == len(taken) or stop <= taken[k][0]):
             taken.insert(k, notice)
     return taken
 
@@ -162,7 +177,8 @@ def scan(docs: DataFrame) -> DataFrame:
     """One row per licence notice in the whole text of each document:
     ``doc_id, start, end`` (code points, end exclusive), ``license``,
     ``saved_bytes`` and the ``missing`` and ``added`` words. Documents without
-    a notice, with a null or an empty text give no row."""
+    a notice, with a null or an empty text give no row, nor does an empty table;
+    repeated rows are reported each for itself."""
     def rows(batches: Iterator[dict]):
         for b in batches:
             out = []
