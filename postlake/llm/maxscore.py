@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from postlake.llm.common import partitions
 
-# Vectors of one posting block, and queries sent to a shard together.
+# Vectors of one posting block, and the most vectors and queries (on average)
+# that meet in one task.
 BLOCK_VECTORS = 4_096
-BLOCK_QUERIES = 256
+SHARD_VECTORS = 65_536
+BLOCK_QUERIES = 2_048
 # Non-essential terms are looked up this many at a time.
 PROBE = 8
 
@@ -92,9 +94,18 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     terms``), ties to the smaller id; all of them where there are fewer. Rows
     whose id is the query's are no candidates. Components are whole numbers
     whose products stay below 2^53."""
-    shards = partitions(vectors.sparkSession)
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
-    asked = (queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
+    shards = max(partitions(vectors.sparkSession), -(-vectors.count() // SHARD_VECTORS))
+    blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
+
+    def one(n: int):
+        return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    # Each shard of vectors meets each block of queries in a task of its own.
+    dealt = vectors.select("vec_id", "terms", one(shards).alias("shard"), every(blocks).alias("block"))
+    asked = queries.select("vec_id", "terms", every(shards).alias("shard"), one(blocks).alias("block"))
 
     def run(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         width = max([0, *map(len, rows["terms"]), *map(len, asked["terms"])])
@@ -111,7 +122,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             found.append(pd.DataFrame({"query_id": own, "vec_id": best.ids, "score": best.scores.astype(np.int64)}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    parts = (dealt.groupBy("shard").cogroup(asked.groupBy("shard"))
+    parts = (dealt.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
              .applyInPandas(run, "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (parts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
