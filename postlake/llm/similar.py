@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from postlake.llm.common import arrow_schema, deal, documents, gather, map_rows, parts_for
 from postlake.llm.graph import components
 from postlake.llm.words import mix, shingles
-from postlake.runtime import materialize
+from postlake.runtime import broadcast_if_small, materialize
 
 # Least similarity, in hundredths.
 ALIKE = 80
@@ -234,8 +234,9 @@ def group_similar(docs: DataFrame, part_bytes: int = PART_BYTES, group_sets: int
                 yield tuple(zip(*out, strict=True))
 
     sets = map_rows(texts, "name long, members binary", whole)
-    counts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / group_sets).cast("int").alias("chunks"))
-    dealt = pairs.join(counts, "pivot")
+    # Only the few large groups need their size, so no group gathers in one task to learn it.
+    wide = materialize(pairs.groupBy("pivot").agg(F.ceil(F.count("*") / group_sets).cast("int").alias("chunks")).filter("chunks > 1"))
+    dealt = pairs.join(broadcast_if_small(wide), "pivot", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     chunk = F.pmod(F.xxhash64("name"), F.col("chunks")).cast("int")
     # The pivot's set goes to every chunk of its group.
     placed = dealt.withColumn("chunk", F.explode(F.when(F.col("name") == F.col("pivot"), F.sequence(F.lit(0), F.col("chunks") - 1))
@@ -243,7 +244,6 @@ def group_similar(docs: DataFrame, part_bytes: int = PART_BYTES, group_sets: int
     links = materialize(_compare(placed.join(sets, "name").withColumn("asks", F.lit(True)), parts, star=True))
     found = links.filter("b is not null").select("a", "b")
 
-    wide = counts.filter("chunks > 1")
     if not wide.isEmpty():
         # Sets that their pivot did not link must still see the other chunks.
         alone = links.filter("pivot is not null").join(wide, "pivot").select("pivot", F.col("a").alias("name"), "chunks").distinct()
