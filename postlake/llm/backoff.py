@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +32,14 @@ PART_BYTES = 8 << 20
 
 
 def planes(values: np.ndarray) -> bytes:
-    """Whole numbers with their first bytes together, then their second ones and so
-    on: the bytes that are all alike then take next to no room in a shuffle."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T).tobytes()
+    """Whole numbers packed for a shuffle: their first bytes together, then their
+    second ones and so on, so that those that are much alike compress well."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
 
 
 def from_planes(raw: bytes, kind: str) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(size, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
 def all_runs(texts: list[str], order: int) -> tuple[np.ndarray, list[int]]:

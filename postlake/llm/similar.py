@@ -236,7 +236,8 @@ def group_similar(docs: DataFrame, part_bytes: int = PART_BYTES, group_sets: int
     sets = map_rows(texts, "name long, members binary", whole)
     # Only the few large groups need their size, so no group gathers in one task to learn it.
     wide = materialize(pairs.groupBy("pivot").agg(F.ceil(F.count("*") / group_sets).cast("int").alias("chunks")).filter("chunks > 1"))
-    dealt = pairs.join(broadcast_if_small(wide), "pivot", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    wide = broadcast_if_small(wide)
+    dealt = pairs.join(wide, "pivot", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
     chunk = F.pmod(F.xxhash64("name"), F.col("chunks")).cast("int")
     # The pivot's set goes to every chunk of its group.
     placed = dealt.withColumn("chunk", F.explode(F.when(F.col("name") == F.col("pivot"), F.sequence(F.lit(0), F.col("chunks") - 1))
@@ -247,7 +248,8 @@ def group_similar(docs: DataFrame, part_bytes: int = PART_BYTES, group_sets: int
     if not wide.isEmpty():
         # Sets that their pivot did not link must still see the other chunks.
         alone = links.filter("pivot is not null").join(wide, "pivot").select("pivot", F.col("a").alias("name"), "chunks").distinct()
-        rounds = alone.groupBy("pivot").agg(F.ceil(F.count("*") / group_sets).cast("int").alias("rounds"))
+        alone = materialize(alone)
+        rounds = broadcast_if_small(materialize(alone.groupBy("pivot").agg(F.ceil(F.count("*") / group_sets).cast("int").alias("rounds"))))
         number = F.col("chunks") * F.pmod(F.xxhash64("name", F.lit(1)), F.col("rounds")).cast("int")
         asking = alone.join(rounds, "pivot").withColumn("to", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(
             "pivot", "name", (number + F.col("to")).alias("chunk"), F.lit(True).alias("asks"))
