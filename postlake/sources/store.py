@@ -138,6 +138,8 @@ class Store:
                 self._create(name, content.folder)
             self.switch(new)
             return
+        if fresh and names is None:
+            self._contents = {}  # a new store has no versions to look for
         for name in STORE_SCHEMAS:
             if (names is None or name in names) and (fresh or not self.exists(name)):
                 self._create(name, self.path(name))
