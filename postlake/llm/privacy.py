@@ -70,34 +70,83 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
 _CUE = (r"\b(?:phone|tel|call|fax|mobile|account|iban|card|passport|ssn|id|user|login|mail|contact|"
         r"token|key|password|secret|konto|cuenta|compte|tarjeta|carte|karte|telefon|tel[eé]fono)")
 _CUES = re.compile(rf"(?i){_CUE}\W{{0,4}}$")
-# Where a candidate starts, one line for each kind of word that a labeler can take for personal: numbers written
-# in groups, a longer number or the sign of an address, long hex or mixed-case words, and what follows a cue.
+# Words that stand before a person's name, in English, German, French and Spanish.
+_TITLE = r"\b(?:Mr|Mrs|Ms|Dr|Prof|Herr|Herrn|Frau|Monsieur|Madame|Mademoiselle|Mme|Señor|Señora|Señorita|Sra)\.? "
+_TITLES = re.compile(rf"{_TITLE}$")
+# Postal addresses, by the words for streets in these languages: 12 Park Road, 5 rue Haute, Parkstraße 12, calle Mayor 5.
+_STREET = (r"(?<!\w)[0-9]{1,4}[a-z]?,? (?:(?:[A-Z]\w++ ){1,3}(?:Street|Road|Avenue|Lane|Drive|Boulevard|Square|Court)\b"
+           r"|(?:rue|avenue|boulevard|place|quai|chemin|impasse) (?:d[eu]s? |la |l')*+[A-Z]\w++)"
+           r"|\b[A-Z]\w++(?= [0-9])(?:(?<=straße)|(?<=strasse)|(?<=weg)|(?<=platz)|(?<=gasse)|(?<=allee)) [0-9]{1,4}\b"
+           r"|\b(?:[Cc]alle|[Aa]venida|[Pp]laza|[Pp]aseo) (?:del? |las? |los )*+[A-Z]\w++,? [0-9]{1,4}\b")
+_IBAN = r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
+# Where a candidate starts, one line for each kind of word that a labeler can take for personal: bank accounts and
+# postal addresses, numbers written in groups, what follows a cue or a title, a longer number or the sign of an
+# address, long hex or mixed-case words.
 _SEED = re.compile(
-    r"(?<!\w)[0-9]{2,4}(?:[-.)( ]++[0-9]{2,4}){2,}+(?!\w)"
+    rf"\b(?:{_IBAN}|{_STREET}"
+    r"|[0-9]{2,4}(?:[-.)( ]++[0-9]{2,4}){2,}+(?!\w)"
+    rf"|(?:(?i:{_CUE})\W{{1,4}}|{_TITLE}(?=[A-Z]))(?P<named>\w))"
     r"|[0-9]{4}|@"
-    r"|(?<![A-Za-z0-9+/_-])(?:[0-9a-f]{24}|(?=[A-Za-z0-9+/_-]{20})(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z+/_-]*[0-9])"
-    rf"|(?i:{_CUE})\W{{1,4}}(?P<named>\w)")
+    r"|(?<![A-Za-z0-9+/_-])(?:[0-9a-f]{24}|(?=[A-Za-z0-9+/_-]{20})(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])[A-Za-z+/_-]*[0-9])")
 _CANDIDATE = re.compile(r"[\w@.+():/-]*+")
 _TRIM = ".,:;()/- "
 _GIVEN = re.compile(r"[:=]\W{0,3}$")
 _PUBLIC = re.compile(r"(?i)\b(?:isbn|version|page|chapter|year|since|no|fig|table|section|vol|http|https|www)\W{0,4}$")
-# Domains and number ranges that documents use for examples and dates.
-GAZETTEER = frozenset("example.com example.org localhost 127.0.0.1 0.0.0.0".split())
+# Domains reserved for examples and tests: nobody has an address there.
+_RESERVED = re.compile(r"(?:.*\.)?(?:example(?:\.(?:com|net|org))?|test|invalid|localhost)")
+
+# What a word can look like, first match first.
+_FORMS = [(name, re.compile(pattern)) for name, pattern in (
+    ("date", r"(?:1[5-9]|20)[0-9]{2}(?:[-/.][0-9]{1,2}){0,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\1(?:1[5-9]|20)[0-9]{2}"),
+    ("account", _IBAN),
+    ("street", _STREET),
+    ("key", r"[0-9a-f]{24,}|[0-9A-F]{24,}|(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])[A-Za-z0-9+/_-]{20,}"),
+    ("address", r"[^@]+@[^@].*"),
+    ("handle", r"@.*"),
+    ("card", r"[0-9](?:[ -]?[0-9]){12,18}"),
+    ("groups", r"[0-9]{2,4}(?:[-.)( ]+[0-9]{2,4}){2,}"),
+    ("number", r"[0-9]{9,}"),
+    ("short", r"[0-9]{1,6}"))]
+
+
+def _account_checks(word: str) -> bool:
+    """Whether an international bank account number has its right check digits."""
+    plain = word.replace(" ", "")
+    return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def form(word: str) -> str:
+    """What a word looks like. Numbers with check digits that do not fit are
+    ``failed``: whatever they count, they belong to no card or account."""
+    found = next((name for name, pattern in _FORMS if pattern.fullmatch(word)), "")
+    if found == "card" and not luhn(_digits(word)) or found == "account" and not _account_checks(word):
+        return "failed"
+    if found == "address" and _RESERVED.fullmatch(word.rpartition("@")[2].lower()):
+        return "reserved"
+    return found
+
+
+# Share of right votes that each labeler is given at first, in the order of the votes: what stands nearby says less
+# than the word itself. And the share of candidates that are personal where nobody has an opinion.
+TRUST = np.array([0.9, 0.9, 0.9, 0.9, 0.9, 0.9, 0.9, 0.6, 0.9])
+PERSONAL = 0.25
 
 
 def _votes(word: str, before: str, near: bool) -> str:
     """One character a labeler: + personal, - not personal, 0 no opinion."""
-    digits = len(_digits(word))
-    plain = digits == len(word)
+    looks = form(word)
+    titled = _TITLES.search(before) and word[0].isupper()
+    prose = word.isalpha() and not titled and not _GIVEN.search(before)
     return "".join((
-        "+" if plain and 9 <= digits <= 19 else "-" if plain and digits <= 6 else "0",
-        "+" if re.fullmatch(r"[0-9a-f]{24,}|(?=.*[A-Z])(?=.*[a-z])(?=.*[0-9])[A-Za-z0-9+/_-]{20,}", word) else "0",
-        "+" if re.fullmatch(r"[0-9]{2,4}([-.)( ]+[0-9]{2,4}){2,}", word) else "0",
-        "-" if re.fullmatch(r"(1[5-9]|20)[0-9]{2}([-/.][0-9]{1,2}){0,2}", word) or word.lower() in GAZETTEER else "0",
-        "+" if "@" in word and 0 < word.find("@") < len(word) - 1 else "-" if word.startswith("@") else "0",
-        "+" if _CUES.search(before) else "-" if _PUBLIC.search(before) else "0",
+        "+" if looks in ("number", "groups") else "-" if looks == "short" else "0",
+        "+" if looks == "key" else "0",
+        "+" if looks in ("card", "account") else "-" if looks == "failed" else "0",
+        "-" if looks == "date" else "0",
+        "+" if looks == "address" else "-" if looks in ("handle", "reserved") else "0",
+        "+" if looks == "street" or titled else "0",
+        "+" if _CUES.search(before) and not prose else "-" if _PUBLIC.search(before) else "0",
         "+" if near else "0",
-        "-" if word.isalpha() and not _GIVEN.search(before) else "0"))
+        "-" if prose else "0"))
 
 
 def _shape(word: str, before: str) -> str:
@@ -105,9 +154,9 @@ def _shape(word: str, before: str) -> str:
     combinations stay few however large the corpus is."""
     digits = len(_digits(word))
     return "|".join((f"len{min(6, len(word) // 6)}", f"digits{min(6, digits // 3)}", f"share{4 * digits // len(word)}",
-                     "at" if "@" in word else "", "mixed" if re.search("[A-Za-z]", word) else "",
+                     form(word), "mixed" if re.search("[A-Za-z]", word) else "",
                      ("given" if _GIVEN.search(before) else "prose") if word.isalpha() else "",
-                     "split" if re.search(r"[0-9][-.)( ]+[0-9]", word) else "",
+                     "title" if _TITLES.search(before) else "",
                      "cue" if _CUES.search(before) else "public" if _PUBLIC.search(before) else ""))
 
 
@@ -147,22 +196,20 @@ def candidates(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int,
 
 
 def reliabilities(patterns: list[str], counts: np.ndarray, certain: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Odds that a candidate with each vote pattern is personal, from
-    expectation-maximisation over how often the patterns occur: no labeler is
-    trusted beforehand, each has its own rates of right and wrong votes.
-    ``certain`` counts the patterns of exact spans, which are personal."""
-    votes = np.array([["0+-".index(c) for c in p] for p in patterns])
-    each = np.eye(3)[votes]
-    # The majority is the first guess.
-    chance = 1 / (1 + np.exp(-2.0 * ((votes == 1).sum(1) - (votes == 2).sum(1)) + 0.5))
+    """Chance that a candidate with each vote pattern is personal, from
+    expectation-maximisation over how often the patterns occur. Each labeler has
+    its own share of right votes, never taken to be worse than guessing; no
+    opinion says nothing. ``certain`` counts the patterns of exact spans, which
+    are personal."""
+    votes = np.array([["-0+".index(c) - 1 for c in p] for p in patterns])
+    cast = ((votes != 0) * (counts + certain)[:, None]).sum(0)
+    right = TRUST
     for _ in range(rounds):
-        logs = []
-        for weight in (chance * counts + certain, (1 - chance) * counts):
-            rates = np.einsum("p,plv->lv", weight, each) + 0.5
-            rates /= rates.sum(1, keepdims=True)
-            logs.append(np.log(weight.sum() + 1) + np.einsum("plv,lv->p", each, np.log(rates)))
-        chance = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -50, 50)))
-    return chance
+        chance = 1 / (1 + np.exp(-votes @ np.log(right / (1 - right))))
+        agreed = (votes > 0) * (chance * counts + certain)[:, None] + (votes < 0) * ((1 - chance) * counts)[:, None]
+        right = np.clip((agreed.sum(0) + 10 * TRUST) / (cast + 10), 0.5, 0.99)
+    # The base rate counts only now: before, it would wear down labelers that vote alone.
+    return 1 / (1 + np.exp(-votes @ np.log(right / (1 - right))) * (1 - PERSONAL) / PERSONAL)
 
 
 def train(patterns: list[tuple[str, str, bool, int]]) -> dict[str, float]:
@@ -221,7 +268,7 @@ def _of_kind(kind: str):
 
 
 def summarize(found: DataFrame) -> DataFrame:
-    """Counts of exact spans by kind, a digest of them, and all spans as text
+    """Counts of spans by kind, a digest of the exact ones, and all spans as text
     (``kind:start:end``, comma-joined, kinds in their fixed order)."""
     def written(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -229,6 +276,7 @@ def summarize(found: DataFrame) -> DataFrame:
     return found.select(
         "doc_id",
         *(F.size(F.filter("exact", _of_kind(k))).cast("long").alias(f"n_{k}") for k in KINDS),
+        F.size("added").cast("long").alias(f"n_{OTHER}"),
         F.sha2(written(F.col("exact")), 256).alias("base_sha256"),
         written(F.concat("exact", "added")).alias("spans"))
 
