@@ -2,7 +2,7 @@
 
 Emails, IP addresses, payment cards and international phone numbers follow
 fixed rules. Other identifiers (account numbers, keys, numbers written in a
-local style, addresses with a broken domain) have none, so several weak
+local style, names after a title, postal addresses) have none, so several weak
 labelers vote on every candidate. Expectation-maximisation estimates how far
 each labeler can be trusted, and a classifier trained on the votes' combined
 odds decides from a candidate's shape and context.
@@ -246,7 +246,8 @@ def _personal(seen: DataFrame, least: float) -> list[str]:
 def find(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """``doc_id, exact, added`` of every document (null text: empty), both
     arrays of ``kind, start, end`` in code points, ends exclusive. Exact spans
-    always stay; added ones never overlap them."""
+    always stay; added ones never overlap them. Repeated rows each give their
+    own row, and an empty table gives none."""
     def rows(batches: Iterator[dict]):
         for b in batches:
             exact = [exact_spans(t) for t in b["text"]]
