@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from postlake.operators.search import FLOOR_ID
-from postlake.plans import batch, checks, collection, loads
+from postlake.plans import batch, checks, collection, loads, maintenance, recovery, relations, streams
 from postlake.schemas import WIDTHS
 from tests.test_model_sf import ID, NOW, flatten, fold, get, parse, plain, text_of, to_id
 
@@ -204,3 +204,101 @@ def test_staged_records_follow_the_stored_rows(spark, sf, staging, records):
     want = [(r["staging_id"], id_text(r["payload"]), r["ingested_at"], r["processed_at"]) for r in staging]
     want += [(last + n, r["id_str"], NOW, None) for n, (*_, r) in enumerate(records, 1)]
     assert plain(loads.append_staging(spark, sf), "staging_id", "post_id_text", "ingested_at", "processed_at") == sorted(want, key=repr)
+
+
+@pytest.fixture(scope="module")
+def captures(staging):
+    """Valid staged rows in the order they arrived, with their author's profile."""
+    found = []
+    for r in sorted(staging, key=lambda r: (r["ingested_at"], r["staging_id"])):
+        f = r["flat"]
+        if f["valid"]:
+            image = get(parse(r["payload"]), "user", "profile_image_url")
+            profile = (f["user_name"], f["screen_name"], image if isinstance(image, str) else None, f["verified"])
+            found.append(r | {"profile": profile})
+    return found
+
+
+PROFILE = ("user_name", "screen_name", "profile_image_url", "verified")
+
+
+def test_profiles_over_time(spark, sf, captures):
+    seen = defaultdict(dict)
+    for r in captures:
+        seen[r["flat"]["user_id"]][r["ingested_at"]] = r["profile"]
+    made = defaultdict(list)
+    for p in table(sf, "posts"):
+        made[p["user_id"]].append(p["created_at"])
+    want = []
+    for user, shown in seen.items():
+        periods, last = [], (None,) * 4
+        for time, profile in shown.items():
+            last = tuple(b if a is None else a for a, b in zip(profile, last, strict=True))
+            if not periods or periods[-1][1] != last:
+                periods.append((time, last))
+        for i, (start, profile) in enumerate(periods):
+            end = periods[i + 1][0] if i + 1 < len(periods) else None
+            want.append((user, start, end, *profile, sum((i == 0 or t >= start) and (end is None or t < end) for t in made[user])))
+    assert len(want) > len(seen)
+    assert plain(relations.author_history(spark, sf), "user_id", "valid_from", "valid_to", *PROFILE, "posts") == sorted(want, key=repr)
+
+
+def test_counts_one_day_after_posting(spark, sf, archive, captures):
+    known = {"repost_count": defaultdict(dict), "favorite_count": defaultdict(dict)}
+    for r in captures:
+        for c, counts in known.items():
+            if r["flat"][c] is not None:
+                counts[r["flat"]["post_id"]][r["ingested_at"]] = r["flat"][c]
+
+    def estimate(counts, at):
+        before, after = max((t for t in counts if t <= at), default=None), min((t for t in counts if t >= at), default=None)
+        if before is None or after is None:
+            return None
+        share = (at - before) / (after - before) if after > before else 0
+        return counts[before] + (counts[after] - counts[before]) * share
+
+    want = {p: tuple(estimate(c[p], r["flat"]["created_at"] + DAY) for c in known.values()) for p, r in archive.items()}
+    want = {p: v for p, v in want.items() if v != (None, None)}
+    got = {int(r["post_id"]): (r["reposts"], r["favorites"]) for r in relations.reach_at_same_age(spark, sf).collect()}
+    assert got.keys() == want.keys() and want
+    for p, values in want.items():
+        assert got[p] == pytest.approx(values), p
+
+
+def test_refreshed_values(spark, sf, captures):
+    def text(v):
+        return str(v).lower() if isinstance(v, bool) else None if v is None else str(v)
+
+    users, posts = {}, {}
+    for r in captures:
+        users[r["flat"]["user_id"]] = dict(zip(PROFILE, r["profile"], strict=True))
+        posts[r["flat"]["post_id"]] = {c: r["flat"][c] for c in ("repost_count", "favorite_count")}
+    want = [(name, row[key], c, text(row[c]), text(v)) for name, key, newest in (("users", "user_id", users), ("posts", "post_id", posts))
+            for row in table(sf, name) for c, v in newest.get(row[key], {}).items() if v is not None and v != row[c]]
+    assert want and plain(maintenance.refresh_stored_rows(spark, sf), "table_name", "row_id", "column_name", "old_value",
+                          "new_value") == sorted(want, key=repr)
+
+
+def test_hourly_tags(spark, sf, captures):
+    held = defaultdict(set)
+    for r in captures:
+        f = r["flat"]
+        if r["ingested_at"] - f["created_at"] <= DAY:
+            for t in f["hashtags"] + f["symbols"]:
+                held[f["created_at"].replace(minute=0, second=0), fold(t)].add(f["post_id"])
+    want = [(h, t, len(p), sum(len(held.get((h - dt.timedelta(hours=i), t), ())) for i in range(1, 25))) for (h, t), p in held.items()]
+    assert want and plain(streams.stream_trending_tags(spark, sf), "hour", "tag", "posts", "posts_before") == sorted(want, key=repr)
+
+
+def test_posts_that_collection_missed(spark, sf, matches, shards):
+    accepted = set(plain(collection.accept_pages(spark, sf), "run_id", "shard", "page_no"))
+    held = {True: set(), False: set()}
+    terms = set()
+    for page in table(sf, "result_pages"):
+        terms.add(page["term"])
+        for r in page["records"] or []:
+            if r and to_id(r["id_str"]) is not None:
+                held[(page["run_id"], page["shard"], page["page_no"]) in accepted].add((page["term"], to_id(r["id_str"])))
+    want = [(t, p, s, "dropped" if (t, p) in held[False] else "unreached") for t, p in matches
+            if t in terms and (t, p) not in held[True] and (s := shard_of(shards, t, p)) is not None]
+    assert want and plain(recovery.recover_missed_posts(spark, sf), "term", "post_id", "shard", "reason") == sorted(want, key=repr)
