@@ -171,6 +171,8 @@ def keep_identified(docs: DataFrame, model: Model, text_col: str = "text", lang_
         return pd.Series([None if rejected else lang for lang, _, rejected in found], dtype=object)
 
     names = docs.columns
+    # Spark would otherwise ask the model twice for each text: once to filter and once for the result.
+    told = told.asNondeterministic()
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in names)).alias("row"), told(text_col).alias("told"))
     return row.filter("told is not null").select(*(
         (F.coalesce(F.col("row")[c], "told") if c == lang_col else F.col("row")[c]).alias(c) for c in names))
