@@ -8,7 +8,7 @@ import pytest
 from postlake.plans import loader as L
 from postlake.plans import maintenance as M
 from postlake.plans.loads import run_load
-from postlake.sources.store import BASE_TABLES, Store
+from postlake.sources.store import BASE_TABLES, Store, post_key
 from tests.conftest import make_store, post, staging_rows
 
 NOW = dt.datetime(2016, 4, 3)
@@ -123,3 +123,8 @@ def test_erased_authors_do_not_come_back(spark, scratch):
     L.load(again, L.single_batch(again.read("staging").select("staging_id", "payload"), LATER))
     assert {int(r.post_id) for r in again.read("posts").collect()} == left
     assert 1 not in {int(r.user_id) for r in again.read("users").collect()}
+
+
+def test_each_payload_is_parsed_once_for_its_key(spark, capsys):
+    staging_rows(spark, [(1, post(5))]).select(post_key()).explain(extended=True)
+    assert capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("parse_json") == 1
