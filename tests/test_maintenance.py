@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 
+from postlake.operators import normalize as N
 from postlake.plans import loader as L
 from postlake.plans import maintenance as M
 from postlake.plans.loads import run_load
@@ -128,3 +129,11 @@ def test_erased_authors_do_not_come_back(spark, scratch):
 def test_each_payload_is_parsed_once_for_its_key(spark, capsys):
     staging_rows(spark, [(1, post(5))]).select(post_key()).explain(extended=True)
     assert capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("parse_json") == 1
+
+
+def test_posts_and_authors_of_payloads_are_those_of_flattening(spark):
+    payloads = [post(5), post(6, uid="1.0"), post(7, user=[1]), post(8, user="x"), post("9 "), post(10, text=None), "{bad", "[]",
+                '{"id_str": 11, "user": {"id_str": 12}}', '{"id_str": 1.0}']
+    staged = staging_rows(spark, list(enumerate(payloads)))
+    found = N.post_and_author(staged).orderBy("staging_id").collect()
+    assert found == N.flatten_wide(staged).select("staging_id", "post_id", "user_id").orderBy("staging_id").collect()
