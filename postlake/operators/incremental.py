@@ -108,8 +108,10 @@ def restamp_targets(staging: DataFrame, posts: DataFrame,
                     carry: list[str] | None = None) -> DataFrame:
     """Already processed staging rows whose post is in ``posts`` (one row per
     post), with the columns ``carry`` of that row."""
-    return (staging.where(F.col("processed_at").isNotNull() & F.col("post_id").isNotNull())
-            .select("staging_id", "post_id").join(posts, "post_id")
+    # A generator keeps the test for null apart from the key, which may have to be
+    # parsed from the payload and would be for each of them.
+    keyed = staging.where(F.col("processed_at").isNotNull()).select("staging_id", F.inline(F.array(F.struct("post_id"))))
+    return (keyed.where(F.col("post_id").isNotNull()).join(posts, "post_id")
             .select("staging_id", *(carry or [])))
 
 

@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 
+from postlake.operators import incremental as I
 from postlake.operators import normalize as N
 from postlake.plans import loader as L
 from postlake.plans import maintenance as M
@@ -137,3 +138,11 @@ def test_posts_and_authors_of_payloads_are_those_of_flattening(spark):
     staged = staging_rows(spark, list(enumerate(payloads)))
     found = N.post_and_author(staged).orderBy("staging_id").collect()
     assert found == N.flatten_wide(staged).select("staging_id", "post_id", "user_id").orderBy("staging_id").collect()
+
+
+def test_restamping_parses_each_payload_once(spark, capsys):
+    staged = staging_rows(spark, [(1, post(5), "2016-03-01 05:00:00", "2016-03-02 00:00:00")]).checkpoint().withColumn("post_id", post_key())
+    found = I.restamp_targets(staged, staged.select("post_id").distinct().checkpoint())
+    assert [r.staging_id for r in found.collect()] == [1]
+    found.explain(extended=True)
+    assert capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("parseJson(") == 1
