@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from postlake.llm import backoff, graph, maxscore, repeats, similar
+from postlake.llm.words import words
 
 SCHEMA = "doc_id long, text string, name string, part int, home double"
 
@@ -171,6 +172,23 @@ def test_backoff_scores(spark, part_bytes, order):
     assert found[90].mean_score is None
 
 
+def test_runs_of_frequent_words_are_sent_in_few_bytes():
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 400) % 5000) for _ in range(300)]
+    frequent = np.unique(np.concatenate([words(t) for t in texts]))
+    runs = {tuple(ws[i:i + n]) for ws in map(split, texts) for n in (1, 2, 3) for i in range(len(ws) - n + 1)}
+    for known, most in [(frequent, 4.5), (frequent[::2], 6.4), (frequent[:0], 7)]:
+        assert len(np.unique(backoff.all_runs(texts, 3, known)[0])) == len(runs)
+        sent = list(backoff.tabulate(texts, 3, 8, known))
+        assert sum(len(r) + len(c) for _, r, c in sent) < most * len(runs)
+        sizes = [len(backoff.from_planes(r, "<u8")) for _, r, _ in sent]
+        assert sum(sizes) == len(runs) and max(sizes) < 1.1 * min(sizes)
+
+
+def test_backoff_scores_of_an_empty_table(spark):
+    assert backoff.score_documents(table(spark, [])).count() == 0
+
+
 def test_common_pairs_in_a_new_order_score_lower(spark):
     docs = [(i, "the cat sat" if i % 2 else "a cat ran") for i in range(10)] + [(10, "the cat ran")]
     found = {r.doc_id: r.log_score for r in backoff.score_documents(table(spark, docs)).collect()}
